@@ -90,7 +90,7 @@ def routing_stops(stops: DataFrame, validation: DataFrame | None = None) -> Data
     )
 
 
-def route_tortuosity(stops: DataFrame) -> DataFrame:
+def route_tortuosity(stops: DataFrame, route_col: str = "route_id", distinct: bool = True) -> DataFrame:
     """Mean ratio of reported leg distance to straight-line distance per route.
 
     Legs join consecutive distinct stops (by stop_sequence, nulls last, then
@@ -98,16 +98,16 @@ def route_tortuosity(stops: DataFrame) -> DataFrame:
     reported distance is above 0. The mean is clipped to [0.9, 4.0]; 1.3 when no
     leg counts.
     """
-    s = distinct_stops(stops)
-    w = _stop_order()
+    s = distinct_stops(stops) if distinct else stops
+    w = _stop_order(route_col)
     prev_lat, prev_lon = F.lag("latitude").over(w), F.lag("longitude").over(w)
     legs = s.select(
-        "route_id",
+        route_col,
         haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude")).alias("_hav"),
         F.col("distance_from_prev_km").alias("_reported"),
     )
     ok = (F.col("_hav") > 0.1) & (F.col("_reported") > 0)
-    agg = legs.groupBy("route_id").agg(
+    agg = legs.groupBy(route_col).agg(
         F.count_if(ok).cast("int").alias("legs_used"),
         F.avg(F.when(ok, F.col("_reported") / F.col("_hav"))).alias("_mean"),
     )
@@ -115,7 +115,7 @@ def route_tortuosity(stops: DataFrame) -> DataFrame:
     tort = F.when(F.col("_mean").isNull(), F.lit(DEFAULT_TORTUOSITY)).otherwise(
         F.least(F.greatest(F.col("_mean"), F.lit(lo)), F.lit(hi))
     )
-    return agg.select("route_id", "legs_used", tort.alias("tortuosity"))
+    return agg.select(route_col, "legs_used", tort.alias("tortuosity"))
 
 
 def leg_minutes(km: Column, speed_kmh: float = ASSUMED_SPEED_KMH) -> Column:

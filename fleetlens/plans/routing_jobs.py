@@ -166,7 +166,7 @@ def search_inputs(
     )
     per_stop = s.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", "svc", "dly", "cls"))).alias("_s"))
     per_stop = per_stop.select(
-        F.col(key).alias("route_key"),
+        F.col(key).cast("string").alias("route_key"),
         F.transform("_s", lambda e: e["svc"]).alias("service_us"),
         F.transform("_s", lambda e: e["cls"]).alias("close_us"),
         F.transform("_s", lambda e: e["dly"]).alias("delay_us"),
@@ -175,7 +175,7 @@ def search_inputs(
         F.collect_list(F.struct("src_position", "dst_position", minutes_to_micros(F.col("minutes")).alias("us"))).alias(
             "_e")
     ).select(
-        F.col(key).alias("route_key"),
+        F.col(key).cast("string").alias("route_key"),
         F.transform("_e", lambda e: e["src_position"]).alias("edge_src"),
         F.transform("_e", lambda e: e["dst_position"]).alias("edge_dst"),
         F.transform("_e", lambda e: e["us"]).alias("edge_us"),
@@ -186,7 +186,7 @@ def search_inputs(
             F.collect_list(F.struct("stop_position", "position", "pred_position",
                                     minutes_to_micros(F.col("delay_min")).alias("us"))).alias("_p")
         ).select(
-            F.col(key).alias("route_key"),
+            F.col(key).cast("string").alias("route_key"),
             F.transform("_p", lambda e: e["stop_position"]).alias("pd_stop"),
             F.transform("_p", lambda e: e["position"]).alias("pd_at"),
             F.transform("_p", lambda e: e["pred_position"]).alias("pd_pred"),
@@ -197,7 +197,8 @@ def search_inputs(
         empty_i, empty_l = F.lit(None).cast("array<int>"), F.lit(None).cast("array<long>")
         rows = rows.withColumns({"pd_stop": empty_i, "pd_at": empty_i, "pd_pred": empty_i, "pd_us": empty_l})
     if pins is not None:
-        rows = rows.join(pins.select(F.col(key).alias("route_key"), F.col("pins")), on="route_key", how="left")
+        rows = rows.join(pins.select(F.col(key).cast("string").alias("route_key"), F.col("pins")), on="route_key",
+                         how="left")
     else:
         rows = rows.withColumn("pins", F.lit(None).cast("array<int>"))
     return rows
@@ -220,7 +221,7 @@ def _solved_columns(solved: DataFrame, rstops: DataFrame, key: str = "route_id")
     """Order as stop ids and stop sequences, plus rounded figures, from solver output."""
     pos = solved.select("route_key", F.posexplode("order").alias("_k", "_idx"))
     named = pos.join(
-        rstops.select(F.col(key).alias("route_key"), (F.col("position") - 1).alias("_idx"), "stop_id",
+        rstops.select(F.col(key).cast("string").alias("route_key"), (F.col("position") - 1).alias("_idx"), "stop_id",
                       "stop_sequence"),
         on=["route_key", "_idx"], how="left",
     )
@@ -268,15 +269,16 @@ def optimization_report(original: DataFrame, solved: DataFrame, rstops: DataFram
     """Before-and-after report per route from the current-order cost and the search result."""
     orig_seq = rstops.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("position", "stop_sequence"))).alias("_o")
-    ).select(F.col(key).alias("route_key"), F.transform("_o", lambda e: e["stop_sequence"]).alias("original_sequence"))
+    ).select(F.col(key).cast("string").alias("route_key"),
+             F.transform("_o", lambda e: e["stop_sequence"]).alias("original_sequence"))
     o = original.select(
-        F.col(key).alias("route_key"),
+        F.col(key).cast("string").alias("route_key"),
         F.col("total_min").alias("original_total_min"),
         F.col("missed_windows").alias("original_missed_windows"),
         F.col("delay_min").alias("original_predicted_delay"),
         F.col("cost").alias("original_cost"),
     )
-    t = tortuosity.select(F.col(key).alias("route_key"), round_even(F.col("tortuosity"), 4).alias("tortuosity_factor"))
+    t = tortuosity.select(F.col(key).cast("string").alias("route_key"), round_even(F.col("tortuosity"), 4).alias("tortuosity_factor"))
     s = _solved_columns(solved, rstops, key).select(
         "route_key", "algorithm", "optimized_sequence", "optimized_stop_ids",
         F.col("total_min").alias("optimized_total_min"),
@@ -294,7 +296,7 @@ def optimization_report(original: DataFrame, solved: DataFrame, rstops: DataFram
             "missed_windows_reduced": F.greatest(
                 F.col("original_missed_windows") - F.col("optimized_missed_windows"), F.lit(0)).cast("int"),
         }
-    ).select(F.col("route_key").alias(key), *REPORT_COLUMNS)
+    ).select(F.col("route_key").cast(rstops.schema[key].dataType).alias(key), *REPORT_COLUMNS)
 
 
 def optimize_routes_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -324,3 +326,51 @@ def compare_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stop_sequence").alias("original_sequence"), F.col("position").alias("original_position"),
         "latitude", "longitude", ((F.col("_p") + 1) != F.col("position")).alias("moved"),
     )
+
+
+def original_from_solver(solved: DataFrame, key: str, key_type) -> DataFrame:
+    """Current-order cost figures as the search evaluated them (used when delays depend on the order)."""
+    o = solved.select(
+        F.col("route_key").cast(key_type).alias(key),
+        F.col("orig_travel_us").alias("travel_us"), F.col("orig_service_us").alias("service_us"),
+        F.col("orig_delay_us").alias("delay_us"), F.col("orig_missed_windows").alias("missed_windows"),
+    )
+    return R.with_cost_columns(o)
+
+
+def position_delay_rows(features: DataFrame, rstops: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Feature rows of every stop at every position after every possible predecessor.
+
+    A stop's delay depends on the order only through its position (as
+    ``stop_sequence``) and the travel minutes from its predecessor (as
+    ``planned_travel_min``, 0 for the first stop), so n + n(n-1)^2 rows per
+    route cover every order; they are scored once, and the search only looks
+    them up.
+    """
+    feats = features.dropDuplicates(["stop_id"]).drop("stop_sequence", "planned_travel_min", "position")
+    base = rstops.select("route_id", "stop_id", F.col("position").alias("stop_position"))
+    sizes = rstops.groupBy("route_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    stops = base.join(sizes, "route_id").join(feats.drop("route_id"), "stop_id", "left")
+    first = stops.select("*", F.lit(1).alias("position"), F.lit(0).alias("pred_position"),
+                         F.lit(0.0).alias("planned_travel_min"))
+    later = stops.select("*", F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("position")).join(
+        matrix.select("route_id", F.col("dst_position").alias("stop_position"),
+                      F.col("src_position").alias("pred_position"), F.col("minutes").alias("planned_travel_min")),
+        ["route_id", "stop_position"],
+    )
+    rows = first.unionByName(later)
+    return rows.withColumn("stop_sequence", F.col("position")).drop("_n")
+
+
+def optimize_routes_model_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sequence every valid route with stop delays from the trained delay model."""
+    from fleetlens.plans.enrichment_jobs import feature_table
+    from fleetlens.plans.model_jobs import predict_features
+
+    ri = routing_inputs(spark, data_dir)
+    rows = position_delay_rows(feature_table(spark, data_dir), ri.rstops, ri.matrix)
+    scored = predict_features(spark, data_dir, rows).select(
+        "route_id", "stop_position", "position", "pred_position", F.col("predicted_delay_min").alias("delay_min"))
+    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures, position_delays=scored)).persist()
+    original = original_from_solver(solved, "route_id", "string")
+    return optimization_report(original, solved, ri.rstops, ri.tortuosity)
