@@ -1,17 +1,18 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def _data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if REPO not in sys.path:
+    sys.path.insert(0, REPO)
 
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return _data_root()
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +21,21 @@ def sf_small(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="fleetlens-test-")
+def odd_dir(data_root) -> str:
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session")
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="fleetlens-test-")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("fleetlens-tests")
