@@ -31,8 +31,16 @@ def _build(text: Column, pattern: str, with_fraction: bool) -> Column:
 
 
 def parse_export_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` naming a real calendar time; anything else is null."""
-    return _build(text, EXPORT_TS_PATTERN, with_fraction=False)
+    """Parse ``yyyy-MM-dd HH:mm:ss`` naming a real calendar time; anything else is null.
+
+    Once the pattern matches, the fields sit at fixed offsets, so plain
+    substrings replace further regular-expression work.
+    """
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    return F.when(text.rlike(EXPORT_TS_PATTERN), ts)
 
 
 def parse_iso_timestamp(text: Column) -> Column:

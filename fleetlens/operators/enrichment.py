@@ -22,7 +22,7 @@ adaptive execution can split skewed cells (a dense service area) on its own.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ TRAFFIC_COLUMNS = [
 WEATHER_RADIUS_KM = 50.0
 WEATHER_WINDOW_HOURS = 2
 TRAFFIC_RADIUS_KM = 30.0
+# Smaller radii searched first; a stop settled within one of them skips the wider grids.
+# None by default: with readings as sparse as a few per cell and time bucket, one grid
+# is cheapest. Where readings are dense (many per 100 km and 4 h), pass e.g. (10.0,).
+WEATHER_INNER_RADII_KM: tuple[float, ...] = ()
+TRAFFIC_INNER_RADII_KM: tuple[float, ...] = ()
 
 _WEATHER_KEY = ["latitude", "longitude", "planned_arrival"]
 _TRAFFIC_KEY = ["latitude", "longitude", "_weekday", "_hour"]
@@ -72,57 +77,44 @@ def join_route_meta(stops: DataFrame, routes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- weather
 
 
+def _spread(keys: DataFrame, cells: list[str]) -> DataFrame:
+    """Hash-partition search keys by their cell into the session's shuffle partition count.
+
+    The candidate join is light in bytes but heavy in CPU (a distance per
+    candidate pair); a fixed partition count keeps adaptive execution from
+    packing it into one or two tasks because the inputs look small.
+    """
+    n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(n, *cells)
+
+
 def _cell_pair(v: Column, side: float) -> Column:
     """The two grid cells that a point within side/2 of ``v`` can fall in."""
     return F.array(F.floor((v - side / 2) / side), F.floor((v + side / 2) / side))
 
 
-def weather_matches(
-    stops: DataFrame,
-    weather: DataFrame,
-    radius_km: float = WEATHER_RADIUS_KM,
-    window_hours: int = WEATHER_WINDOW_HOURS,
-) -> DataFrame:
-    """Nearest reading per distinct (latitude, longitude, planned_arrival) of the stops.
+def _weather_level(keys: DataFrame, readings: DataFrame, radius_km: float, window_us: int) -> DataFrame:
+    """Nearest reading within ``radius_km`` and the time window for each key, via grid equi-join.
 
-    Candidates have a timestamp within +/- ``window_hours`` (inclusive) and a
-    haversine distance of at most ``radius_km``; the nearest wins, ties go to the
-    smallest ``obs_id``. Closeness in time does not rank. Returns the key,
-    ``obs_id``, ``distance_km`` and the 14 ``w_`` columns.
+    Cells are cubes of side twice the chord of ``radius_km`` on the unit sphere
+    and time buckets span twice the window; each reading is copied to the 2
+    cells per axis and 2 buckets a qualifying key can fall in, so every reading
+    within the radius and window meets the key exactly once.
     """
     side = 2.0 * chord_for_km(radius_km) * 1.001
-    window_us = window_hours * 3600 * 1_000_000
     bucket_us = 2 * window_us
-
-    keys = (
-        stops.select(*_WEATHER_KEY)
-        .where(F.col("planned_arrival").isNotNull() & valid_position(F.col("latitude"), F.col("longitude")))
-        .distinct()
-    )
     sx, sy, sz = unit_vector(F.col("latitude"), F.col("longitude"))
-    keys = keys.select(
+    k = keys.select(
         *_WEATHER_KEY,
         F.floor(sx / side).alias("_cx"),
         F.floor(sy / side).alias("_cy"),
         F.floor(sz / side).alias("_cz"),
         F.floor(epoch_micros(F.col("planned_arrival")) / bucket_us).alias("_cb"),
     )
-
-    readings = weather.where(
-        F.col("timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select(
-        "obs_id",
-        F.col("latitude").alias("_rlat"),
-        F.col("longitude").alias("_rlon"),
-        F.col("timestamp").alias("_rts"),
-    ).distinct()
     rx, ry, rz = unit_vector(F.col("_rlat"), F.col("_rlon"))
-    rus = epoch_micros(F.col("_rts"))
+    rus = F.col("_rus")
     copies = (
-        readings.select(
-            "*",
-            F.explode(_cell_pair(rx, side)).alias("_cx"),
-        )
+        readings.select("*", F.explode(_cell_pair(rx, side)).alias("_cx"))
         .select("*", F.explode(_cell_pair(ry, side)).alias("_cy"))
         .select("*", F.explode(_cell_pair(rz, side)).alias("_cz"))
         .select(
@@ -132,17 +124,57 @@ def weather_matches(
             ).alias("_cb"),
         )
     )
-
     dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_rlat"), F.col("_rlon"))
-    dt = F.abs(F.timestamp_diff("MICROSECOND", F.col("planned_arrival"), F.col("_rts")))
-    best = (
-        keys.join(copies, on=["_cx", "_cy", "_cz", "_cb"], how="inner")
+    dt = F.abs(epoch_micros(F.col("planned_arrival")) - rus)
+    cells = ["_cx", "_cy", "_cz", "_cb"]
+    return (
+        _spread(k, cells).join(copies, on=cells, how="inner")
         .select(*_WEATHER_KEY, "obs_id", dist.alias("_d"), dt.alias("_dt"))
         .where((F.col("_dt") <= window_us) & (F.col("_d") <= radius_km))
         .groupBy(*_WEATHER_KEY)
         .agg(F.min(F.struct(F.col("_d").alias("distance_km"), F.col("obs_id"))).alias("_m"))
         .select(*_WEATHER_KEY, "_m.obs_id", "_m.distance_km")
     )
+
+
+def weather_matches(
+    stops: DataFrame,
+    weather: DataFrame,
+    radius_km: float = WEATHER_RADIUS_KM,
+    window_hours: int = WEATHER_WINDOW_HOURS,
+    inner_radii_km: tuple[float, ...] = WEATHER_INNER_RADII_KM,
+) -> DataFrame:
+    """Nearest reading per distinct (latitude, longitude, planned_arrival) of the stops.
+
+    Candidates have a timestamp within +/- ``window_hours`` (inclusive) and a
+    haversine distance of at most ``radius_km``; the nearest wins, ties go to the
+    smallest ``obs_id``. Closeness in time does not rank. Returns the key,
+    ``obs_id``, ``distance_km`` and the 14 ``w_`` columns.
+
+    The search runs from small radii to the full radius: a key whose nearest
+    reading lies within a smaller radius r is settled there (every reading within
+    r is seen at that level, so nothing nearer can exist), and only unsettled
+    keys go on to the wider, denser grid. In a busy area almost every stop
+    settles in the first, fine level, which keeps the number of candidate pairs
+    from growing with the density of readings.
+    """
+    window_us = window_hours * 3600 * 1_000_000
+    keys = (
+        stops.select(*_WEATHER_KEY)
+        .where(F.col("planned_arrival").isNotNull() & valid_position(F.col("latitude"), F.col("longitude")))
+        .distinct()
+    )
+    readings = weather.where(
+        F.col("timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    ).select(
+        "obs_id",
+        F.col("latitude").alias("_rlat"),
+        F.col("longitude").alias("_rlon"),
+        epoch_micros(F.col("timestamp")).alias("_rus"),
+    ).distinct()
+
+    levels = [r for r in inner_radii_km if r < radius_km] + [radius_km]
+    best = _multilevel(keys, _WEATHER_KEY, levels, lambda k, r: _weather_level(k, readings, r, window_us))
     values = weather.select(
         "obs_id", *[F.col(c).alias(f"w_{c}") for c in WEATHER_COLUMNS]
     ).dropDuplicates(["obs_id"])
@@ -164,7 +196,46 @@ def _stop_slot(stops: DataFrame) -> DataFrame:
     )
 
 
-def traffic_matches(stops: DataFrame, traffic: DataFrame, radius_km: float = TRAFFIC_RADIUS_KM) -> DataFrame:
+def _traffic_level(keys: DataFrame, positions: DataFrame, group: list[str], radius_km: float) -> DataFrame:
+    """Nearest reading position within ``radius_km`` (planar) per key, via a radian-grid equi-join."""
+    side = 2.0 * (radius_km / EARTH_RADIUS_KM) * 1.001
+    k = keys.withColumns(
+        {"_gx": F.floor(F.radians("latitude") / side), "_gy": F.floor(F.radians("longitude") / side)}
+    )
+    copies = (
+        positions.select("*", F.explode(_cell_pair(F.radians("center_lat"), side)).alias("_gx"))
+        .select("*", F.explode(_cell_pair(F.radians("center_lon"), side)).alias("_gy"))
+    )
+    dist = planar_km(F.col("latitude"), F.col("longitude"), F.col("center_lat"), F.col("center_lon"))
+    cells = [*group, "_gx", "_gy"]
+    return (
+        _spread(k, cells).join(copies, on=cells, how="inner")
+        .select(*_TRAFFIC_KEY, "reading_id", dist.alias("_d"))
+        .where(F.col("_d") <= radius_km)
+        .groupBy(*_TRAFFIC_KEY)
+        .agg(F.min(F.struct(F.col("_d").alias("distance_km"), F.col("reading_id"))).alias("_m"))
+        .select(*_TRAFFIC_KEY, "_m.reading_id", "_m.distance_km")
+    )
+
+
+def _multilevel(keys: DataFrame, key_cols: list[str], levels: list[float], search) -> DataFrame:
+    """Run ``search(keys, radius)`` from small to large radius, passing on only unsettled keys."""
+    found = []
+    remaining = keys
+    for i, r in enumerate(levels):
+        best = search(remaining, r)
+        found.append(best)
+        if i < len(levels) - 1:
+            remaining = remaining.join(best.select(*key_cols), on=key_cols, how="left_anti")
+    return reduce(DataFrame.unionByName, found)
+
+
+def traffic_matches(
+    stops: DataFrame,
+    traffic: DataFrame,
+    radius_km: float = TRAFFIC_RADIUS_KM,
+    inner_radii_km: tuple[float, ...] = TRAFFIC_INNER_RADII_KM,
+) -> DataFrame:
     """Nearest traffic reading per distinct (latitude, longitude, weekday, hour) of the stops.
 
     Slot readings share the stop's weekday and have an hour within one of the
@@ -172,21 +243,17 @@ def traffic_matches(stops: DataFrame, traffic: DataFrame, radius_km: float = TRA
     in the stop's slot, every reading is a candidate and ``used_fallback`` is
     true. Distance is 6371 x Euclidean distance of (lat, lon) in radians; the
     nearest within ``radius_km`` wins, ties to the smallest ``reading_id``.
+
+    Readings at one position are reduced to the smallest id per slot before the
+    join (equal distance, so only that one can win), and the search runs from
+    small radii outwards as in ``weather_matches``.
     """
-    side = 2.0 * (radius_km / EARTH_RADIUS_KM) * 1.001
     keys = (
         _stop_slot(stops)
         .where(F.col("planned_arrival").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .select(*_TRAFFIC_KEY)
         .distinct()
-        .withColumns(
-            {
-                "_gx": F.floor(F.radians("latitude") / side),
-                "_gy": F.floor(F.radians("longitude") / side),
-            }
-        )
     )
-
     readings = traffic.where(F.col("center_lat").isNotNull() & F.col("center_lon").isNotNull())
     # Each reading serves the stop hours h with |h - hour| <= 1 inside 0..23.
     slot_readings = (
@@ -200,41 +267,24 @@ def traffic_matches(stops: DataFrame, traffic: DataFrame, radius_km: float = TRA
     )
     # Slots holding any reading: at most 7 x 24 rows, so broadcasting is bounded.
     covered = slot_readings.select("_weekday", "_hour").distinct().withColumn("_covered", F.lit(True))
-
-    def position_copies(df: DataFrame, group: list[str]) -> DataFrame:
-        # One candidate per position (ties at equal distance go to the smallest id).
-        reduced = df.groupBy(*group, "center_lat", "center_lon").agg(F.min("reading_id").alias("reading_id"))
-        return (
-            reduced.select("*", F.explode(_cell_pair(F.radians("center_lat"), side)).alias("_gx"))
-            .select("*", F.explode(_cell_pair(F.radians("center_lon"), side)).alias("_gy"))
-        )
-
     keys = keys.join(F.broadcast(covered), on=["_weekday", "_hour"], how="left").withColumn(
         "used_fallback", F.col("_covered").isNull()
     ).drop("_covered")
 
-    dist = planar_km(F.col("latitude"), F.col("longitude"), F.col("center_lat"), F.col("center_lon"))
-
-    def nearest(cands: DataFrame, on: list[str], stop_keys: DataFrame) -> DataFrame:
-        return (
-            stop_keys.join(cands, on=on, how="inner")
-            .select(*_TRAFFIC_KEY, "reading_id", dist.alias("_d"))
-            .where(F.col("_d") <= radius_km)
-            .groupBy(*_TRAFFIC_KEY)
-            .agg(F.min(F.struct(F.col("_d").alias("distance_km"), F.col("reading_id"))).alias("_m"))
-        )
+    slot_positions = slot_readings.groupBy("_weekday", "_hour", "center_lat", "center_lon").agg(
+        F.min("reading_id").alias("reading_id"))
+    all_positions = readings.groupBy("center_lat", "center_lon").agg(F.min("reading_id").alias("reading_id"))
+    levels = [r for r in inner_radii_km if r < radius_km] + [radius_km]
 
-    in_slot = nearest(
-        position_copies(slot_readings, ["_weekday", "_hour"]),
-        ["_weekday", "_hour", "_gx", "_gy"],
-        keys.where(~F.col("used_fallback")),
+    in_slot = _multilevel(
+        keys.where(~F.col("used_fallback")).select(*_TRAFFIC_KEY), _TRAFFIC_KEY, levels,
+        lambda k, r: _traffic_level(k, slot_positions, ["_weekday", "_hour"], r),
     )
-    fallback = nearest(
-        position_copies(readings.select("reading_id", "center_lat", "center_lon"), []),
-        ["_gx", "_gy"],
-        keys.where(F.col("used_fallback")),
+    fallback = _multilevel(
+        keys.where(F.col("used_fallback")).select(*_TRAFFIC_KEY), _TRAFFIC_KEY, levels,
+        lambda k, r: _traffic_level(k, all_positions, [], r),
     )
-    best = in_slot.unionByName(fallback).select(*_TRAFFIC_KEY, "_m.reading_id", "_m.distance_km")
+    best = in_slot.unionByName(fallback)
     values = traffic.select("reading_id", *[F.col(c).alias(f"t_{c}") for c in TRAFFIC_COLUMNS]).dropDuplicates(
         ["reading_id"]
     )

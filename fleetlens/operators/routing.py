@@ -74,11 +74,15 @@ def validate_routes(stops: DataFrame) -> DataFrame:
 def routing_stops(stops: DataFrame, validation: DataFrame | None = None) -> DataFrame:
     """Distinct stops of valid routes with defaults applied and their 1-based current position.
 
-    Output is hash-partitioned by ``route_id`` for the per-route steps that follow.
+    Output is hash-partitioned by ``route_id`` into the session's shuffle
+    partition count, for the per-route steps that follow (windows, the matrix
+    self-join, aggregates) to reuse; the fixed count keeps adaptive execution
+    from packing the CPU-heavy per-route work into a few tasks.
     """
     validation = validation if validation is not None else validate_routes(stops)
     valid = validation.where("valid").select("route_id")
-    s = distinct_stops(stops).join(valid, on="route_id", how="left_semi").repartition("route_id")
+    n = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = distinct_stops(stops).join(valid, on="route_id", how="left_semi").repartition(n, "route_id")
     w = Window.partitionBy("route_id").orderBy("stop_sequence")
     return s.withColumns(
         {

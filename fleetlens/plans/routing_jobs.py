@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import minutes_to_micros, round_even
-from fleetlens.functions.timeparts import epoch_micros
+from fleetlens.functions.timeparts import diff_micros
 from fleetlens.operators import routing as R
 from fleetlens.operators import sequencing as S
 from fleetlens.operators.weather import alert_level, risk_band
@@ -160,7 +160,7 @@ def search_inputs(
         minutes_to_micros(F.col("planned_service_min")).alias("svc"),
         minutes_to_micros(delay).alias("dly"),
         F.coalesce(
-            F.timestamp_diff("MICROSECOND", F.col("departure"), F.col("time_window_close")),
+            diff_micros(F.col("time_window_close"), F.col("departure")),
             F.lit(S.NO_CLOSE),
         ).alias("cls"),
     )

@@ -162,9 +162,43 @@ def table_path(data_dir: str, name: str) -> str:
     return parquet
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the session has cores across all of them.
+
+    A small export arrives as one file and one split, which would leave the
+    casts (regular expressions over every cell) to a single task. Large inputs
+    already have many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def typed_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the five text tables typed on the fly (a lazy projection over the raw export)."""
+    raw = spread_small_input(read_text_table(spark, table_path(data_dir, name)))
+    return type_table(raw, TEXT_TABLES[name])
+
+
 def load_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read and type one of the five text tables."""
-    return type_table(read_text_table(spark, table_path(data_dir, name)), TEXT_TABLES[name])
+    """One of the five text tables, typed once and stored as Parquet, then read from the store.
+
+    Typing runs regular expressions over every cell; storing the typed table
+    pays that once per input version instead of once per job and per use, and
+    lets later scans push filters and prune columns on typed values. The store
+    lives in the workspace, keyed by the input folder and a fingerprint of the
+    export's files, so a changed export is typed again.
+    """
+    from fleetlens.plans import workspace
+
+    source = table_path(data_dir, name)
+    read_text_table(spark, source).schema  # fail here when the export is absent or unreadable
+    fp = workspace.input_fingerprint(data_dir, [name])
+    store = workspace.dataset_area(spark, data_dir, f"typed-{fp}", name)
+    if not workspace.path_exists(spark, store + "/_SUCCESS"):
+        typed_view(spark, data_dir, name).write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
 
 
 def try_load_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

@@ -39,5 +39,26 @@ def canonical(rows, digits: int = 6) -> list:
     return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
 
 
-def same_rows(got, expected, digits: int = 6) -> bool:
-    return canonical(got, digits) == canonical(expected, digits)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    exact = tuple(None if isinstance(x, float) else _norm(x, 3) for x in row)
+    floats = tuple(x if isinstance(x, float) and not math.isnan(x) else 0.0 for x in row)
+    return repr(exact), floats
+
+
+def same_rows(got, expected) -> bool:
+    """Equal as multisets of rows, floats compared with a relative tolerance of 1e-9."""
+    if len(got) != len(expected):
+        return False
+    ka = sorted((tuple(r) for r in got), key=_sort_key)
+    kb = sorted((tuple(r) for r in expected), key=_sort_key)
+    return all(_close(x, y) for x, y in zip(ka, kb))

@@ -4,7 +4,7 @@ import pytest
 
 from fleetlens.plans.oracles import oracle_queries
 
-from helpers import canonical, duck, job
+from helpers import duck, job, same_rows
 
 QUERIES = sorted(oracle_queries())
 
@@ -28,4 +28,4 @@ def _check(spark, data_dir, name):
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
-    assert canonical(got) == canonical(expected)
+    assert same_rows(got, expected)
