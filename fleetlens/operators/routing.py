@@ -37,14 +37,29 @@ def _stop_order(route_col: str = "route_id") -> Window:
     return Window.partitionBy(route_col).orderBy(F.col("stop_sequence").asc_nulls_last(), F.col("stop_id"))
 
 
+def by_route(stops: DataFrame) -> DataFrame:
+    """Stops hash-partitioned by ``route_id`` into the session's shuffle partition count.
+
+    Every per-route step downstream (de-duplication, validation, windows, the
+    matrix self-join, aggregates) then reuses this one shuffle. The fixed count
+    also keeps adaptive execution from packing CPU-heavy per-route work into a
+    few tasks.
+    """
+    n = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stops.repartition(n, "route_id")
+
+
 def distinct_stops(stops: DataFrame) -> DataFrame:
-    """One row per stop_id (repeated stop_ids are exact copies)."""
-    return stops.dropDuplicates(["stop_id"])
+    """One row per stop_id (repeated stop_ids are exact copies of one stop of one route).
+
+    De-duplicating on (route_id, stop_id) keeps the route partitioning intact.
+    """
+    return stops.dropDuplicates(["route_id", "stop_id"])
 
 
 def validate_routes(stops: DataFrame) -> DataFrame:
     """Per route: distinct stops, validity and the sorted reasons it cannot be re-sequenced."""
-    s = distinct_stops(stops)
+    s = distinct_stops(by_route(stops))
     bad_field = (
         F.col("stop_sequence").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
         | ~F.col("latitude").between(-90.0, 90.0) | ~F.col("longitude").between(-180.0, 180.0)
@@ -74,15 +89,12 @@ def validate_routes(stops: DataFrame) -> DataFrame:
 def routing_stops(stops: DataFrame, validation: DataFrame | None = None) -> DataFrame:
     """Distinct stops of valid routes with defaults applied and their 1-based current position.
 
-    Output is hash-partitioned by ``route_id`` into the session's shuffle
-    partition count, for the per-route steps that follow (windows, the matrix
-    self-join, aggregates) to reuse; the fixed count keeps adaptive execution
-    from packing the CPU-heavy per-route work into a few tasks.
+    Output stays hash-partitioned by ``route_id`` (see ``by_route``) for the
+    per-route steps that follow.
     """
     validation = validation if validation is not None else validate_routes(stops)
     valid = validation.where("valid").select("route_id")
-    n = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = distinct_stops(stops).join(valid, on="route_id", how="left_semi").repartition(n, "route_id")
+    s = distinct_stops(by_route(stops)).join(valid, on="route_id", how="left_semi")
     w = Window.partitionBy("route_id").orderBy("stop_sequence")
     return s.withColumns(
         {
@@ -102,7 +114,7 @@ def route_tortuosity(stops: DataFrame, route_col: str = "route_id", distinct: bo
     reported distance is above 0. The mean is clipped to [0.9, 4.0]; 1.3 when no
     leg counts.
     """
-    s = distinct_stops(stops) if distinct else stops
+    s = distinct_stops(by_route(stops)) if distinct else stops
     w = _stop_order(route_col)
     prev_lat, prev_lon = F.lag("latitude").over(w), F.lag("longitude").over(w)
     legs = s.select(

@@ -154,3 +154,23 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5,
     std = (sum((m - mean) ** 2 for m in maes) / len(maes)) ** 0.5
     return spark.createDataFrame([(folds, maes, mean, std)],
                                  "folds int, fold_mae array<double>, mae_mean double, mae_std double")
+
+
+def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stops carry a usable delay label, their share, and the label's spread."""
+    from fleetlens.sources.text_tables import load_typed
+
+    stops = load_typed(spark, data_dir, "route_stops")
+    y = F.col(M.LABEL)
+    return stops.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count(y).alias("labelled_rows"),
+        F.min(y).alias("min_delay"),
+        F.avg(y).alias("mean_delay"),
+        F.max(y).alias("max_delay"),
+        F.stddev_samp(y).alias("std_delay"),
+    ).select(
+        "total_rows", "labelled_rows",
+        (F.col("labelled_rows") / F.col("total_rows")).alias("labelled_share"),
+        "min_delay", "mean_delay", "max_delay", "std_delay",
+    )
