@@ -57,9 +57,12 @@ def distinct_stops(stops: DataFrame) -> DataFrame:
     return stops.dropDuplicates(["route_id", "stop_id"])
 
 
-def validate_routes(stops: DataFrame) -> DataFrame:
-    """Per route: distinct stops, validity and the sorted reasons it cannot be re-sequenced."""
-    s = distinct_stops(by_route(stops))
+def validate_routes(stops: DataFrame, distinct: bool = True) -> DataFrame:
+    """Per route: distinct stops, validity and the sorted reasons it cannot be re-sequenced.
+
+    ``distinct=False`` takes stops already de-duplicated and partitioned by route.
+    """
+    s = distinct_stops(by_route(stops)) if distinct else stops
     bad_field = (
         F.col("stop_sequence").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
         | ~F.col("latitude").between(-90.0, 90.0) | ~F.col("longitude").between(-180.0, 180.0)
@@ -86,15 +89,16 @@ def validate_routes(stops: DataFrame) -> DataFrame:
     )
 
 
-def routing_stops(stops: DataFrame, validation: DataFrame | None = None) -> DataFrame:
+def routing_stops(stops: DataFrame, validation: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """Distinct stops of valid routes with defaults applied and their 1-based current position.
 
     Output stays hash-partitioned by ``route_id`` (see ``by_route``) for the
     per-route steps that follow.
     """
-    validation = validation if validation is not None else validate_routes(stops)
+    validation = validation if validation is not None else validate_routes(stops, distinct)
     valid = validation.where("valid").select("route_id")
-    s = distinct_stops(by_route(stops)).join(valid, on="route_id", how="left_semi")
+    base = distinct_stops(by_route(stops)) if distinct else stops
+    s = base.join(valid, on="route_id", how="left_semi")
     w = Window.partitionBy("route_id").orderBy("stop_sequence")
     return s.withColumns(
         {

@@ -238,8 +238,13 @@ ROUTE_RESULT_WEATHER = [c for c in W.SNAPSHOT_COLUMNS]
 
 def optimize_request_table(requests: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(results, rejects) for a table of route re-sequencing requests."""
+    from fleetlens.plans import workspace
+
+    workspace.workspace_root(requests.sparkSession)
     validation = Q.validate_route_requests(requests)
-    stops = Q.route_request_stops(requests, validation).repartition("request_id")
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every later step reads the flattened stops; checkpoint them once, partitioned by request.
+    stops = Q.route_request_stops(requests, validation).repartition(n, "request_id").checkpoint()
     key = "request_id"
     meta = requests.dropDuplicates([key]).join(validation.where("valid").select(key), key, "left_semi")
     departures = meta.select(

@@ -12,6 +12,7 @@ from fleetlens.functions.timeparts import diff_micros
 from fleetlens.operators import routing as R
 from fleetlens.operators import sequencing as S
 from fleetlens.operators.weather import alert_level, risk_band
+from fleetlens.plans import workspace
 from fleetlens.plans.session import ship_package
 from fleetlens.sources.text_tables import load_typed, try_load_typed
 
@@ -29,13 +30,23 @@ class RoutingInputs:
 
 
 def routing_inputs(spark: SparkSession, data_dir: str) -> RoutingInputs:
+    """Validation, routing stops, tortuosity, matrix and departures of a stops table.
+
+    The distinct stops (partitioned by route) and the routing stops are each
+    checkpointed once into the shared checkpoint folder: every later step
+    (validation, matrix self-join, legs, schedule, search inputs) reads them
+    instead of re-running the scan, de-duplication and window, and the
+    lineage of a long job stays short if an executor is lost.
+    """
+    workspace.workspace_root(spark)
     stops = load_typed(spark, data_dir, "route_stops")
     routes = try_load_typed(spark, data_dir, "routes")
-    validation = R.validate_routes(stops)
-    rstops = R.routing_stops(stops, validation)
-    tort = R.route_tortuosity(stops)
+    dstops = R.distinct_stops(R.by_route(stops)).checkpoint()
+    validation = R.validate_routes(dstops, distinct=False)
+    rstops = R.routing_stops(dstops, validation, distinct=False).checkpoint()
+    tort = R.route_tortuosity(dstops, distinct=False)
     matrix = R.distance_matrix(rstops, tort)
-    deps = R.route_departures(stops, routes)
+    deps = R.route_departures(dstops, routes)
     return RoutingInputs(stops, validation, rstops, tort, matrix, deps)
 
 
