@@ -6,6 +6,8 @@ The request tables are the batch form of the service feeds; the streaming jobs
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,18 +132,26 @@ def delay_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NOISE_DRAWS = 100
-NOISE_SEED = 42
 
 
-def noise_interval_columns(d, draws: int = NOISE_DRAWS, coverage: float = 0.90, seed: int = NOISE_SEED) -> dict:
+def standard_normal_draws(draws: int = NOISE_DRAWS) -> list[float]:
+    """A fixed set of standard normal values: the normal scores at (i - 1/2) / draws.
+
+    A stratified set rather than a pseudo-random one: its quantiles and spread
+    match the standard normal closely at any size, so the simulated interval
+    does not depend on the luck of a seed, and it is the same for every row.
+    """
+    nd = NormalDist()
+    return [nd.inv_cdf((i + 0.5) / draws) for i in range(draws)]
+
+
+def noise_interval_columns(d, draws: int = NOISE_DRAWS, coverage: float = 0.90) -> dict:
     """Quantiles and deviation of draws max(0, d + s z), s = 0.05 |d| + 0.5, z fixed standard normals.
 
-    The same ``draws`` standard normal values serve every row (a seeded set of
-    ``draws`` constants), and everything else is a higher-order array
-    expression evaluated in the JVM.
+    The same ``draws`` standard normal values serve every row, and everything
+    else is a higher-order array expression evaluated in the JVM.
     """
-    z = np.random.default_rng(seed).standard_normal(draws)
-    zs = F.array(*[F.lit(float(v)) for v in z])
+    zs = F.array(*[F.lit(float(v)) for v in standard_normal_draws(draws)])
     s = F.abs(d) * 0.05 + 0.5
     sims = F.array_sort(F.transform(zs, lambda x: F.greatest(d + s * x, F.lit(0.0))))
     alpha = (1 - coverage) / 2
