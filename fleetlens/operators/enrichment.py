@@ -77,15 +77,44 @@ def join_route_meta(stops: DataFrame, routes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- weather
 
 
-def _spread(keys: DataFrame, cells: list[str]) -> DataFrame:
-    """Hash-partition search keys by their cell into the session's shuffle partition count.
+# Search keys per task above which a grid cell is split across several tasks.
+HOT_CELL_KEYS = 200_000
 
-    The candidate join is light in bytes but heavy in CPU (a distance per
-    candidate pair); a fixed partition count keeps adaptive execution from
+
+def _candidate_join(keys: DataFrame, copies: DataFrame, cells: list[str],
+                    hot_cell_keys: int | None = None) -> DataFrame:
+    """Inner equi-join of search keys and reading copies on grid cells, with hot cells salted.
+
+    A dense area can put a large share of all stops into one cell. Cells
+    holding more than ``hot_cell_keys`` keys are split: their keys are spread
+    over ``ceil(count / hot_cell_keys)`` salts and the cell's reading copies
+    are repeated once per salt, so no task gets more than about
+    ``hot_cell_keys`` keys of one cell. The hot-cell table has at most
+    (keys / ``hot_cell_keys``) rows, which bounds what is broadcast.
+
+    Keys are then hash-partitioned by cell and salt into the session's shuffle
+    partition count: the join is light in bytes but heavy in CPU (a distance
+    per candidate pair), and a fixed count keeps adaptive execution from
     packing it into one or two tasks because the inputs look small.
     """
-    n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.repartition(n, *cells)
+    spark = keys.sparkSession
+    hot_cell_keys = hot_cell_keys or HOT_CELL_KEYS
+    hot = (
+        keys.groupBy(*cells).count()
+        .where(F.col("count") > hot_cell_keys)
+        .select(*cells, F.ceil(F.col("count") / hot_cell_keys).cast("int").alias("_salts"))
+    )
+    hot = F.broadcast(hot)
+    salted_keys = keys.join(hot, on=cells, how="left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in keys.columns]), F.col("_salts")).cast("int"))
+    ).drop("_salts")
+    salted_copies = copies.join(hot, on=cells, how="left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    on = [*cells, "_salt"]
+    return salted_keys.repartition(n, *on).join(salted_copies, on=on, how="inner")
 
 
 def _cell_pair(v: Column, side: float) -> Column:
@@ -128,7 +157,7 @@ def _weather_level(keys: DataFrame, readings: DataFrame, radius_km: float, windo
     dt = F.abs(epoch_micros(F.col("planned_arrival")) - rus)
     cells = ["_cx", "_cy", "_cz", "_cb"]
     return (
-        _spread(k, cells).join(copies, on=cells, how="inner")
+        _candidate_join(k, copies, cells)
         .select(*_WEATHER_KEY, "obs_id", dist.alias("_d"), dt.alias("_dt"))
         .where((F.col("_dt") <= window_us) & (F.col("_d") <= radius_km))
         .groupBy(*_WEATHER_KEY)
@@ -209,7 +238,7 @@ def _traffic_level(keys: DataFrame, positions: DataFrame, group: list[str], radi
     dist = planar_km(F.col("latitude"), F.col("longitude"), F.col("center_lat"), F.col("center_lon"))
     cells = [*group, "_gx", "_gy"]
     return (
-        _spread(k, cells).join(copies, on=cells, how="inner")
+        _candidate_join(k, copies, cells)
         .select(*_TRAFFIC_KEY, "reading_id", dist.alias("_d"))
         .where(F.col("_d") <= radius_km)
         .groupBy(*_TRAFFIC_KEY)

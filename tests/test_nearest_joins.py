@@ -111,3 +111,16 @@ def test_traffic_planar_distance_has_no_cosine(spark):
     stops = [("R", "a", 1, 47.0, 10.0, T0)]
     assert _traffic(spark, stops, [_tr("T", 47.0, 10.2, 12, 0)])["a"] == ("T", False)
     assert _traffic(spark, stops, [_tr("T", 47.0, 10.3, 12, 0)])["a"] == (None, False)
+
+
+def test_hot_cells_are_salted_without_changing_matches(spark, sf_small, monkeypatch):
+    """With a tiny hot-cell threshold every busy cell is split; matches must not change."""
+    from helpers import same_rows, job
+
+    before_w = [tuple(r) for r in job("join_nearest_weather")(spark, sf_small).collect()]
+    before_t = [tuple(r) for r in job("join_nearest_traffic")(spark, sf_small).collect()]
+    monkeypatch.setattr(E, "HOT_CELL_KEYS", 3)
+    after_w = [tuple(r) for r in job("join_nearest_weather")(spark, sf_small).collect()]
+    after_t = [tuple(r) for r in job("join_nearest_traffic")(spark, sf_small).collect()]
+    assert same_rows(after_w, before_w)
+    assert same_rows(after_t, before_t)
