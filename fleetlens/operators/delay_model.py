@@ -8,9 +8,7 @@ entirely in the JVM.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -231,7 +229,10 @@ def fit_model(train: DataFrame, params: BoostingParams = BoostingParams()) -> tu
         VectorAssembler(inputCols=prep.input_names, outputCol="features", handleInvalid="keep"),
         gbt,
     ])
-    data = train.where(F.col(LABEL).isNotNull())
+    # Tree learning makes a pass over the data per tree level; one partition per core
+    # keeps every pass fully parallel without paying for extra tasks.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    data = train.where(F.col(LABEL).isNotNull()).repartition(cores)
     return pipeline.fit(data), prep
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import haversine_km
 from fleetlens.functions.numeric import minutes_to_micros, round_even
 from fleetlens.functions.timeparse import format_iso
-from fleetlens.functions.timeparts import add_micros, epoch_micros
+from fleetlens.functions.timeparts import add_micros
 
 DEFAULT_SERVICE_MIN = 10.0
 DEFAULT_DELAY_PROBABILITY = 0.2

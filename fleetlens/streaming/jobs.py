@@ -22,8 +22,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.operators import weather as W
 from fleetlens.plans import request_jobs as RQ
