@@ -4,7 +4,9 @@ Each ``sql/<query>.sql`` file holds a naive formulation of one query over the ra
 tables (registered as views under their own names): brute-force range joins,
 plain windows and aggregates. The files continue the typed-table ``WITH`` list
 of ``sql/typed_tables.sql``; files marked ``-- uses: routing`` also continue the
-routing CTEs of ``sql/routing_stops.sql``. Tests compare each Spark job with it.
+routing CTEs of ``sql/routing_stops.sql``; files marked ``-- uses: decoded payloads``
+get the decoded weather responses as the CTE ``decoded``. Tests compare each
+Spark job with its file.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ def compose(body: str) -> str:
     parts = [_strip_comments(_read("typed_tables.sql"))]
     if "-- uses: routing" in body:
         parts.append(_strip_comments(_read("routing_stops.sql")))
+    if "-- uses: decoded payloads" in body:
+        decode = _strip_comments(_read("decode_weather_payloads.sql"))
+        parts.append(f"decoded AS (WITH {decode})")
     text = _strip_comments(body)
     head = ",\n".join(parts)
     if text.upper().startswith("SELECT"):
