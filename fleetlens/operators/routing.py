@@ -164,7 +164,7 @@ def distance_matrix(rstops: DataFrame, tortuosity: DataFrame, route_col: str = "
 def route_departures(stops: DataFrame, routes: DataFrame | None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Departure per route of the stops table: the route's planned departure, else ``as_of``."""
     ids = stops.select("route_id").distinct()
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")  # zone-free literal
     if routes is None:
         return ids.select("route_id", as_of_lit.alias("departure"), F.lit("as_of").alias("source"))
     planned = (
