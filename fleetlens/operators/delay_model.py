@@ -87,8 +87,10 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 
     An approximate-quantile pass brackets each median between two values whose
     ranks are guaranteed to straddle it; a second pass counts the values below
-    the bracket and gathers only the values inside it, whose size is a fixed
-    fraction of the sketch accuracy rather than of the data.
+    the bracket and the occurrences of each distinct value inside it. Only those
+    (value, count) pairs reach the driver: their number is bounded by the sketch
+    accuracy, not by the data, and ties (a flag that is mostly 0) collapse to
+    one pair.
     """
     if not cols:
         return {}
@@ -102,22 +104,37 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     delta = 3.0 / accuracy
     probs = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
     bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in live]).first()
-    aggs = []
+    below = df.agg(*[F.count_if(F.col(c).cast("double") < bounds[c][0]).alias(c) for c in live]).first().asDict()
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for c in live
+    ])
+    in_band = F.lit(False)
     for c in live:
         lo, hi = bounds[c]
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count_if(x < lo).alias(f"{c}__below"),
-            F.sort_array(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"{c}__band"),
-        ]
-    band = df.agg(*aggs).first()
+        in_band = in_band | ((F.col("p.feature") == c) & F.col("p.value").between(lo, hi))
+    band = (
+        df.select(F.explode(pairs).alias("p"))
+        .where(in_band)
+        .groupBy("p.feature", "p.value")
+        .count()
+        .collect()
+    )
+    by_feature: dict[str, list[tuple[float, int]]] = {c: [] for c in live}
+    for r in band:
+        by_feature[r["feature"]].append((r["value"], r["count"]))
     for c in live:
         n = counts[c]
-        below = band[f"{c}__below"]
-        vals = band[f"{c}__band"]
-        k1, k2 = (n - 1) // 2, n // 2
-        a, b = vals[k1 - below], vals[k2 - below]
-        out[c] = (a + b) / 2.0
+        ranks = [(n - 1) // 2, n // 2]
+        values = []
+        for k in ranks:
+            seen = below[c]
+            for v, cnt in sorted(by_feature[c]):
+                seen += cnt
+                if seen > k:
+                    values.append(v)
+                    break
+        out[c] = (values[0] + values[1]) / 2.0
     return out
 
 

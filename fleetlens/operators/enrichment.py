@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import chord_for_km, haversine_km, planar_km, unit_vector, valid_position, EARTH_RADIUS_KM
+from fleetlens.functions.partitions import shuffle_partitions
 from fleetlens.functions.timeparts import epoch_micros, weekday_monday0
 
 # Route attributes a stop may use as inputs; outcome columns (durations, delays,
@@ -112,7 +113,7 @@ def _candidate_join(keys: DataFrame, copies: DataFrame, cells: list[str],
     salted_copies = copies.join(hot, on=cells, how="left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
     ).drop("_salts")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(spark)
     on = [*cells, "_salt"]
     return salted_keys.repartition(n, *on).join(salted_copies, on=on, how="inner")
 

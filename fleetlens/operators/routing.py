@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_km
 from fleetlens.functions.numeric import minutes_to_micros, round_even
+from fleetlens.functions.partitions import shuffle_partitions
 from fleetlens.functions.timeparse import format_iso
 from fleetlens.functions.timeparts import add_micros
 
@@ -45,7 +46,7 @@ def by_route(stops: DataFrame) -> DataFrame:
     also keeps adaptive execution from packing CPU-heavy per-route work into a
     few tasks.
     """
-    n = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(stops.sparkSession)
     return stops.repartition(n, "route_id")
 
 

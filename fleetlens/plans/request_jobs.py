@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import round_even
+from fleetlens.functions.partitions import shuffle_partitions
 from fleetlens.operators import features as FT
 from fleetlens.operators import routing as R
 from fleetlens.operators import weather as W
@@ -252,7 +253,7 @@ def optimize_request_table(requests: DataFrame, snapshots: DataFrame) -> tuple[D
 
     workspace.workspace_root(requests.sparkSession)
     validation = Q.validate_route_requests(requests)
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(requests.sparkSession)
     # Every later step reads the flattened stops; checkpoint them once, partitioned by request.
     stops = Q.route_request_stops(requests, validation).repartition(n, "request_id").checkpoint()
     key = "request_id"

@@ -80,3 +80,19 @@ def test_deal_folds_sizes(spark, sf_small):
     sizes = sorted(r["count"] for r in dealt.groupBy("fold").count().collect())
     assert len(sizes) == 5 and sizes[-1] - sizes[0] <= 1
     assert sum(sizes) == rows.count()
+
+
+def test_exact_medians_with_ties_and_even_counts(spark):
+    rng = np.random.default_rng(5)
+    n = 2001
+    flag = (rng.random(n) < 0.1).astype(float)  # mostly zeros: the median sits in a huge tie
+    cont = rng.normal(10, 3, n)
+    few = rng.integers(0, 4, n).astype(float)
+    rows = [(float(a), float(b), float(c) if i % 7 else None) for i, (a, b, c) in enumerate(zip(flag, cont, few))]
+    df = spark.createDataFrame(rows, "flag double, cont double, few double")
+    got = M.exact_medians(df, ["flag", "cont", "few"])
+    assert got["flag"] == float(np.median(flag))
+    assert got["cont"] == float(np.median(cont))
+    assert got["few"] == float(np.median([r[2] for r in rows if r[2] is not None]))
+    even = spark.createDataFrame([(float(v),) for v in cont[:1000]], "cont double")
+    assert M.exact_medians(even, ["cont"])["cont"] == float(np.median(cont[:1000]))
