@@ -19,13 +19,16 @@ WORKSPACE_CONF = "fleetlens.workspace"
 
 
 def workspace_root(spark: SparkSession) -> str:
+    """The workspace folder; also makes sure ``DataFrame.checkpoint`` has a folder to write to."""
+    sc = spark.sparkContext
     root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
         spark.conf.set(WORKSPACE_CONF, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
 
 
