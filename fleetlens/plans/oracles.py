@@ -5,13 +5,15 @@ tables (registered as views under their own names): brute-force range joins,
 plain windows and aggregates. The files continue the typed-table ``WITH`` list
 of ``sql/typed_tables.sql``; files marked ``-- uses: routing`` also continue the
 routing CTEs of ``sql/routing_stops.sql``; files marked ``-- uses: decoded payloads``
-get the decoded weather responses as the CTE ``decoded``. Tests compare each
+get the decoded weather responses as the CTE ``decoded``, and a line
+``-- uses query: <file> as <name>`` adds another reference query as a CTE. Tests compare each
 Spark job with its file.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 _SHARED = {"typed_tables.sql", "routing_stops.sql"}
@@ -34,6 +36,9 @@ def compose(body: str) -> str:
     if "-- uses: decoded payloads" in body:
         decode = _strip_comments(_read("decode_weather_payloads.sql"))
         parts.append(f"decoded AS (WITH {decode})")
+    for name, cte in re.findall(r"-- uses query: (\w+) as (\w+)", body):
+        inner = _strip_comments(_read(f"{name}.sql"))
+        parts.append(f"{cte} AS ({inner})" if inner.upper().startswith("SELECT") else f"{cte} AS (WITH {inner})")
     text = _strip_comments(body)
     head = ",\n".join(parts)
     if text.upper().startswith("SELECT"):
