@@ -28,6 +28,20 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _query_ctes(body: str, seen: set[str]) -> list[str]:
+    """CTEs for the reference queries a body names with ``-- uses query: <file> as <name>``, dependencies first."""
+    out = []
+    for name, cte in re.findall(r"-- uses query: (\w+) as (\w+)", body):
+        if cte in seen:
+            continue
+        seen.add(cte)
+        raw = _read(f"{name}.sql")
+        out.extend(_query_ctes(raw, seen))
+        inner = _strip_comments(raw)
+        out.append(f"{cte} AS ({inner})" if inner.upper().startswith("SELECT") else f"{cte} AS (WITH {inner})")
+    return out
+
+
 def compose(body: str) -> str:
     """A complete DuckDB query: typed CTEs, optional routing CTEs, then the body."""
     parts = [_strip_comments(_read("typed_tables.sql"))]
@@ -36,9 +50,7 @@ def compose(body: str) -> str:
     if "-- uses: decoded payloads" in body:
         decode = _strip_comments(_read("decode_weather_payloads.sql"))
         parts.append(f"decoded AS (WITH {decode})")
-    for name, cte in re.findall(r"-- uses query: (\w+) as (\w+)", body):
-        inner = _strip_comments(_read(f"{name}.sql"))
-        parts.append(f"{cte} AS ({inner})" if inner.upper().startswith("SELECT") else f"{cte} AS (WITH {inner})")
+    parts.extend(_query_ctes(body, set()))
     text = _strip_comments(body)
     head = ",\n".join(parts)
     if text.upper().startswith("SELECT"):
