@@ -82,12 +82,14 @@ def delay_model(spark: SparkSession, data_dir: str, retrain: bool = False,
 
 
 def _metrics(spark: SparkSession, model: PipelineModel, split: DataFrame) -> DataFrame:
+    from pyspark.sql import Window
+
     scored = M.raw_predictions(model, split)
     m = M.regression_metrics(scored)
-    tr = m.where("split = 'train'").select(F.col("mae").alias("_train_mae"))
-    te = m.where("split = 'test'").select(F.col("mae").alias("_test_mae"))
-    v = tr.crossJoin(te).select(M.verdict(F.col("_train_mae"), F.col("_test_mae")).alias("verdict"))
-    return m.crossJoin(v).select("split", "rows", "mae", "rmse", "r2", "verdict")
+    both = Window.partitionBy()  # the two metric rows, train and test
+    train_mae = F.max(F.when(F.col("split") == "train", F.col("mae"))).over(both)
+    test_mae = F.max(F.when(F.col("split") == "test", F.col("mae"))).over(both)
+    return m.select("split", "rows", "mae", "rmse", "r2", M.verdict(train_mae, test_mae).alias("verdict"))
 
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,26 @@ def dataset_area(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([workspace_root(spark), "fleetlens", tag, *parts])
 
 
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Short hash of this package's source, so stored outputs of older code are not reused."""
+    if not _CODE_FINGERPRINT:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for base, _, files in sorted(os.walk(pkg)):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    with open(os.path.join(base, f), "rb") as fh:
+                        h.update(fh.read())
+        _CODE_FINGERPRINT.append(h.hexdigest()[:8])
+    return _CODE_FINGERPRINT[0]
+
+
 def input_fingerprint(data_dir: str, names: list[str]) -> str:
-    """Short hash of the input files' sizes and modification times (cheap metadata only)."""
-    h = hashlib.sha1()
+    """Short hash of the input files' sizes and modification times (cheap metadata only) and of the code."""
+    h = hashlib.sha1(code_fingerprint().encode())
     for name in names:
         for ext in (".parquet", ".csv"):
             p = os.path.join(data_dir, name + ext)
