@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import exact_dedup, quality_rules, sharding, source_mixing
+from fleetlens.llm import exact_dedup, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules, sharding, source_mixing
 from fleetlens.llm.text import read_table
 
 
@@ -29,3 +30,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its class of near duplicates."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network that learns from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = language_id.learn_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digests of every document's token ids and of the text decoded from them."""
+    return piece_tokens.encode_documents(read_table(spark, data_dir, "documents"), piece_tokens.read_model())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages"))
