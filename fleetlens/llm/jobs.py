@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import exact_dedup, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules, sharding, source_mixing
+from fleetlens.llm import exact_dedup, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules
+from fleetlens.llm import repeated_passages as passages
+from fleetlens.llm import sharding, source_mixing
 from fleetlens.llm.text import read_table
 
 
@@ -58,3 +60,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of earlier ones."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
