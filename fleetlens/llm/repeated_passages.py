@@ -159,21 +159,29 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     parts = shuffle_partitions(spark)
-    text = whole_text()
+    digest = F.md5(whole_text()).alias("digest")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc, F.xxhash64(text).alias("copy"), text.alias("text"))
+    ids = saved(docs.select(doc, digest))
+    # Rows of one doc_id with different texts are told apart by a hash, all others have 0 there.
+    twins = saved(ids.groupBy("doc").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("doc", F.lit(True).alias("twin")))
+
+    def marked(df: DataFrame) -> DataFrame:
+        if twins.isEmpty():
+            return df.withColumn("copy", F.lit(0).cast("long"))
+        return join_small(df, twins, "doc", "left").withColumn("copy", F.when(F.col("twin"), F.xxhash64("digest")).otherwise(0)).drop("twin")
 
-    ids = saved(rows.select("doc", "copy", F.md5("text").alias("digest")))
     first = ids.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = saved(ids.join(first, "digest").where("doc > first").select("doc", "copy").distinct())
-    originals = join_small(rows, copies, ["doc", "copy"], "left_anti").select("doc", "copy", "text")
+    copies = saved(marked(ids.join(first, "digest").where("doc > first").select("doc", "digest")).select("doc", "copy").distinct())
+    # Both joins with the texts have the same columns and keys, so Spark shuffles the texts once.
+    rows = marked(docs.select(doc, whole_text().alias("text"), digest)).select("doc", "copy", "text")
 
+    originals = join_small(rows, copies, ["doc", "copy"], "left_anti").select("doc", "copy", "text")
     names = originals.mapInArrow(_names, "name long, doc long, copy long").repartition(parts, "name").sortWithinPartitions("name")
     repeated = names.mapInArrow(_repeated, "name long, doc long, copy long").groupBy("doc", "copy").agg(F.collect_list("name").alias("names"))
-    stretches = originals.join(repeated, ["doc", "copy"]).select("doc", "copy", "text", "names").mapInArrow(
+    stretches = rows.join(repeated, ["doc", "copy"]).select("doc", "copy", "text", "names").mapInArrow(
         _passages, "name long, doc long, copy long, start long, stretch binary")
     found = stretches.repartition(parts, "name").sortWithinPartitions("name", "doc").mapInArrow(_earlier, "doc long, copy long, start long, bits long")
     found = found.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "bits")).alias("found"))
-    marks = saved(found.join(copies.withColumn("copied", F.lit(True)), ["doc", "copy"], "full_outer"))
-    return rows.join(marks, ["doc", "copy"], "left").select("doc_id", "text", "copied", "found").mapInArrow(
-        _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    marks = found.join(copies.withColumn("copied", F.lit(True)), ["doc", "copy"], "full_outer")
+    out = rows.join(marks, ["doc", "copy"], "left").select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "text", "copied", "found")
+    return out.mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
