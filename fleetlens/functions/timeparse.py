@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export format of the fleet's text tables: yyyy-MM-dd HH:mm:ss, nothing else.
-EXPORT_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+EXPORT_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 # ISO 8601 as the request services accept it: date, 'T' or space, hh:mm:ss,
 # optional fraction, optional 'Z' or +hh:mm / -hh:mm (the suffix is ignored).
-ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _build(text: Column, pattern: str, with_fraction: bool) -> Column:

@@ -239,7 +239,7 @@ def fit_model(train: DataFrame, params: BoostingParams = BoostingParams()) -> tu
         featuresCol="features", labelCol=LABEL, predictionCol="prediction",
         maxIter=params.rounds, maxDepth=params.max_depth, stepSize=params.learning_rate,
         subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample),
-        minInstancesPerNode=params.min_child_weight, seed=params.seed, lossType="squared",
+        minInstancesPerNode=params.min_child_weight, seed=params.seed, lossType="absolute",
     )
     pipeline = Pipeline(stages=[
         SQLTransformer(statement=prep.sql()),

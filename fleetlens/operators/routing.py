@@ -324,5 +324,5 @@ def route_payloads(rstops: DataFrame) -> DataFrame:
         *[F.col("_stops").getField(c).alias(c) for c in fields],
         "_stops",
     )
-    body = F.to_json(F.struct("route_id", "departure_time", F.col("_stops").alias("stops")))
+    body = F.to_json(F.struct("route_id", "departure_time", F.col("_stops").alias("stops")), {"ignoreNullFields": "false"})
     return out.withColumn("body", body).drop("_stops")

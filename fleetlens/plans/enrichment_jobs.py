@@ -127,7 +127,7 @@ def distance_to_next_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    fp = workspace.input_fingerprint(data_dir, catalog.TABLE_ORDER[:4])
+    fp = workspace.input_fingerprint(spark, data_dir, catalog.TABLE_ORDER[:4])
     return workspace.dataset_area(spark, data_dir, f"features-{fp}")
 
 

@@ -23,7 +23,7 @@ TEST_SHARE = 0.2
 
 
 def model_area(spark: SparkSession, data_dir: str, params: M.BoostingParams = M.BoostingParams()) -> str:
-    fp = workspace.input_fingerprint(data_dir, TABLE_ORDER[:4])
+    fp = workspace.input_fingerprint(spark, data_dir, TABLE_ORDER[:4])
     tag = f"r{params.rounds}-d{params.max_depth}-s{params.seed}"
     return workspace.dataset_area(spark, data_dir, f"model-{fp}-{tag}")
 

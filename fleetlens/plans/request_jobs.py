@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import round_even
+from fleetlens.functions.numeric import clip, nan_to_null, round_even
 from fleetlens.functions.partitions import shuffle_partitions
 from fleetlens.operators import features as FT
 from fleetlens.operators import routing as R
@@ -120,7 +120,7 @@ def interval_columns(d) -> dict:
     s = d * 0.18 + 1.5
     return {
         "std_dev": round_even(s, 2),
-        "lower_90": round_even(F.greatest(d - 1.645 * s, F.lit(0.0)), 2),
+        "lower_90": round_even(clip(d - 1.645 * s, 0.0, None), 2),
         "upper_90": round_even(d + 1.645 * s, 2),
     }
 
@@ -198,7 +198,7 @@ def score_frame(feats: DataFrame, predict=None) -> DataFrame:
         scored = feats.withColumn("prediction", F.col("delay_probability") * 15.0)
     else:
         scored = predict(feats)
-    d = round_even(F.greatest(F.col("prediction"), F.lit(0.0)), 2)
+    d = round_even(clip(nan_to_null(F.col("prediction")), 0.0, None), 2)
     scored = scored.withColumn("predicted_delay_min", d)
     iv = interval_columns(F.col("predicted_delay_min"))
     return scored.select(

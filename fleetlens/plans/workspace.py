@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,8 @@ def workspace_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set spark.checkpoint.dir or {WORKSPACE_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="fleetlens-")
         spark.conf.set(WORKSPACE_CONF, root)
@@ -34,46 +37,36 @@ def workspace_root(spark: SparkSession) -> str:
 
 def dataset_area(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for outputs derived from one input folder, stable across runs."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
     return "/".join([workspace_root(spark), "fleetlens", tag, *parts])
 
 
-_CODE_FINGERPRINT: list[str] = []
+#: Part of every stored output's key. Raise it when typed tables, features or the model change for the same input.
+STORE_VERSION = 2
 
 
-def code_fingerprint() -> str:
-    """Short hash of this package's source, so stored outputs of older code are not reused."""
-    if not _CODE_FINGERPRINT:
-        h = hashlib.sha1()
-        pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        for base, _, files in sorted(os.walk(pkg)):
-            for f in sorted(files):
-                if f.endswith((".py", ".sql")):
-                    with open(os.path.join(base, f), "rb") as fh:
-                        h.update(fh.read())
-        _CODE_FINGERPRINT.append(h.hexdigest()[:8])
-    return _CODE_FINGERPRINT[0]
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Short hash of the input files' sizes and modification times (cheap metadata only) and of STORE_VERSION.
 
-
-def input_fingerprint(data_dir: str, names: list[str]) -> str:
-    """Short hash of the input files' sizes and modification times (cheap metadata only) and of the code."""
-    h = hashlib.sha1(code_fingerprint().encode())
+    The metadata comes from the file system that Spark uses for the folder, so it also
+    follows changes behind a URI.
+    """
+    h = hashlib.sha1(str(STORE_VERSION).encode())
     for name in names:
         for ext in (".parquet", ".csv"):
-            p = os.path.join(data_dir, name + ext)
-            if os.path.exists(p):
-                entries = [p] if os.path.isfile(p) else sorted(
-                    os.path.join(p, f) for f in os.listdir(p) if not f.startswith((".", "_"))
-                )
-                for e in entries:
-                    st = os.stat(e)
-                    h.update(f"{e}:{st.st_size}:{int(st.st_mtime)}".encode())
+            fs, path = _file_system(spark, f"{data_dir.rstrip('/')}/{name}{ext}")
+            if fs.exists(path):
+                for f in sorted((str(x.getPath()), x.getLen(), x.getModificationTime()) for x in fs.listStatus(path)):
+                    h.update(repr(f).encode())
     return h.hexdigest()[:12]
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))

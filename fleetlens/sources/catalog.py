@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,9 +113,14 @@ def parse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             raw = read_text_table(spark, table_path(data_dir, name))
             raw.schema
-        except Exception:
-            continue
-        cols = [c for c in spec.timestamp_columns if c in raw.columns]
+        except (PySparkException, Py4JJavaError, OSError):
+            if spec.required:
+                raise
+            raw = None
+        cols = [c for c in spec.timestamp_columns if raw is not None and c in raw.columns]
+        absent = [(name, c, 0, 0) for c in spec.timestamp_columns if c not in cols]
+        if absent:
+            parts.append(spark.createDataFrame(absent, "table_name string, column_name string, nonempty bigint, failed bigint"))
         if not cols:
             continue
         aggs = []

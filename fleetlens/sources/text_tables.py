@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.timeparse import parse_export_timestamp
 
@@ -155,9 +156,11 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table inside a data folder: ``<dir>/<name>.parquet`` or ``<dir>/<name>.csv``."""
-    parquet = os.path.join(data_dir, f"{name}.parquet")
-    csv = os.path.join(data_dir, f"{name}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
+    from fleetlens.plans.workspace import path_exists
+
+    spark = SparkSession.active()
+    parquet, csv = (f"{data_dir.rstrip('/')}/{name}{ext}" for ext in (".parquet", ".csv"))
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
         return csv
     return parquet
 
@@ -194,7 +197,7 @@ def load_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     source = table_path(data_dir, name)
     read_text_table(spark, source).schema  # fail here when the export is absent or unreadable
-    fp = workspace.input_fingerprint(data_dir, [name])
+    fp = workspace.input_fingerprint(spark, data_dir, [name])
     store = workspace.dataset_area(spark, data_dir, f"typed-{fp}", name)
     if not workspace.path_exists(spark, store + "/_SUCCESS"):
         typed_view(spark, data_dir, name).write.mode("overwrite").parquet(store)
@@ -208,7 +211,7 @@ def try_load_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
         df = load_typed(spark, data_dir, name)
         df.schema  # resolve now so an unreadable file fails here
         return df
-    except (AnalysisException, FileNotFoundError, OSError):
+    except (PySparkException, Py4JJavaError, OSError):
         if spec.required:
             raise
         return None

@@ -134,7 +134,7 @@ def run_snapshot_stream(spark: SparkSession, source: str, table_root: str, check
 
 
 def _area(spark: SparkSession, data_dir: str, name: str) -> str:
-    fp = workspace.input_fingerprint(data_dir, ["delay_requests", "route_requests", "weather_payloads"])
+    fp = workspace.input_fingerprint(spark, data_dir, ["delay_requests", "route_requests", "weather_payloads"])
     return workspace.dataset_area(spark, data_dir, f"stream-{name}-{fp}")
 
 
