@@ -93,8 +93,11 @@ class NoticeFinder:
             runs = [r for r in SequenceMatcher(None, words, lower, autojunk=False).get_matching_blocks() if r.size]
             same = {w for r in runs for w in words[r.a : r.a + r.size]}
             share = sum(r.size for r in runs) / len(words)
-            if saved > 0 and share >= MIN_WORDING and telling <= same and (best is None or (share, len(words)) > best[0]):
-                best = (share, len(words)), (name, saved, start + found[runs[-1].b + runs[-1].size - 1].end())
+            if saved <= 0 or share < MIN_WORDING or not telling <= same:
+                continue
+            order = -found[runs[0].b].start(), share, len(words)  # the first notice of the block, then the closest wording
+            if best is None or order > best[0]:
+                best = order, (name, saved, start + found[runs[-1].b + runs[-1].size - 1].end())
         return best and best[1]
 
     def scan(self, text: str) -> list[dict]:
