@@ -55,7 +55,7 @@ NOTICES = [
     ("LicenseRef-all-rights-reserved", "All rights reserved", "all rights reserved"),
 ]
 MARKERS = r"licen[sc]|rights? reserved|hereby granted|redistribut|waived all copyright"
-#: Templates that are compared word by word, in order of the bytes they save.
+#: Templates that are compared word by word, in order of the bytes they save for their length.
 LEADING = 4
 #: Share of a notice's words that a block must have in order.
 MIN_WORDING = 0.8
@@ -83,10 +83,10 @@ class NoticeFinder:
             data = block.encode("utf-8", "replace")
             if block not in sizes:
                 sizes[block] = len(self.plain.compress(data))
-            ranked.append((sizes[block] - len(packer.compress(data)), k, block))
-        ranked.sort(key=lambda x: (-x[0], x[1]))
+            ranked.append((sizes[block] - len(packer.compress(data)), length, k, block))
+        ranked.sort(key=lambda x: (-x[0] / x[1], x[2]))
         best = None
-        for saved, k, block in ranked[:LEADING]:
+        for saved, _, k, block in ranked[:LEADING]:
             name, _, words, telling, _ = self.notices[k]
             found = list(_WORD.finditer(block))
             lower = [m[0].lower() for m in found]
