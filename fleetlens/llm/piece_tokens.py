@@ -30,9 +30,11 @@ from fleetlens.plans.session import ship_package
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Chunks whose ids a worker remembers; then it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Chunks up to this length are merged side by side, with one agenda per row of a matrix.
 SHORT = 32
+#: Characters that a worker encodes at a time.
+PORTION = 500_000
 #: Rank of a pair that is no piece.
 NEVER = np.float32(np.inf)
 
@@ -213,6 +215,18 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
+def _portions(batch: pa.RecordBatch):
+    """The batch in slices of about PORTION characters, each of one text at least."""
+    start = size = 0
+    for row, text in enumerate(batch.column(1)):
+        size += len(text.as_py() or "")
+        if size >= PORTION:
+            yield batch.slice(start, row + 1 - start)
+            start, size = row + 1, 0
+    if start < len(batch):
+        yield batch.slice(start)
+
+
 def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = False) -> DataFrame:
     """Per row: doc_id, n_tokens, ids_sha256, decoded_sha256 and agrees; with_ids adds the ids themselves."""
     ship_package(docs.sparkSession)
@@ -220,16 +234,18 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = False) -> D
 
     def encoded(batches):
         c = codec(model)
-        for batch in batches:
-            rows = []
+        for batch in (part for whole in batches for part in _portions(whole)):
+            rows, tokens = [], []
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for text, ids in zip(texts, c.encode_all(texts), strict=True):
                 agrees = not c.disputed or c.disputed.isdisjoint(c.chunks(text))
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(c.decode(ids).encode()).hexdigest(), agrees,
-                             array("I", ids).tolist() if with_ids else None))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.list_(pa.int32())][: 4 + with_ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, k) for x, k in zip(columns, kinds))],
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(c.decode(ids).encode()).hexdigest(), agrees))
+                tokens.append(ids)
+            columns = [pa.array(x, k) for x, k in zip(zip(*rows, strict=True), [pa.int64(), pa.string(), pa.string(), pa.bool_()], strict=True)]
+            if with_ids:
+                ends = np.cumsum([0, *(r[0] for r in rows)]).astype("i4")
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(tokens), "<i4"))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "agrees", "ids"][: 5 + with_ids])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, shape + ", ids array<int>" * with_ids)
