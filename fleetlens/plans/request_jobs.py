@@ -18,6 +18,7 @@ from fleetlens.operators import features as FT
 from fleetlens.operators import routing as R
 from fleetlens.operators import weather as W
 from fleetlens.plans import routing_jobs as RJ
+from fleetlens.plans import workspace
 from fleetlens.sources import requests as Q
 from fleetlens.sources.text_tables import load_typed, table_path
 
@@ -61,7 +62,11 @@ def fill_default_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.latest_snapshots(W.decode_payloads(read_feed(spark, data_dir, "weather_payloads")).drop("status_code"))
+    """The stored snapshot table; the responses are decoded only when they have changed since it was written."""
+    version = workspace.input_fingerprint(spark, data_dir, ["weather_payloads"])
+    return workspace.stored(
+        spark, workspace.dataset_area(spark, data_dir, f"snapshots-{version}"),
+        lambda: W.latest_snapshots(W.decode_payloads(read_feed(spark, data_dir, "weather_payloads")).drop("status_code")))
 
 
 def latest_weather_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +236,8 @@ def score_request_table(requests: DataFrame, snapshots: DataFrame, predict=None)
 def score_requests(spark: SparkSession, data_dir: str, heuristic: bool = False) -> DataFrame:
     """Validate, attach weather, build features and predict delay with an interval for every request."""
     predict = None if heuristic else model_predictor(spark, data_dir)
-    scores, _ = score_request_table(read_feed(spark, data_dir, "delay_requests"), latest_snapshots(spark, data_dir),
-                                    predict)
-    return scores
+    outcome = score_request_table(read_feed(spark, data_dir, "delay_requests"), latest_snapshots(spark, data_dir), predict)
+    return workspace.write_outcome(spark, data_dir, "request_scores", *outcome)
 
 
 def score_requests_heuristic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +253,6 @@ ROUTE_RESULT_WEATHER = [c for c in W.SNAPSHOT_COLUMNS]
 
 def optimize_request_table(requests: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(results, rejects) for a table of route re-sequencing requests."""
-    from fleetlens.plans import workspace
-
     workspace.workspace_root(requests.sparkSession)
     validation = Q.validate_route_requests(requests)
     n = shuffle_partitions(requests.sparkSession)
@@ -268,17 +270,18 @@ def optimize_request_table(requests: DataFrame, snapshots: DataFrame) -> tuple[D
     tort = R.route_tortuosity(stops, route_col=key, distinct=False)
     matrix = R.distance_matrix(stops, tort, route_col=key)
     original = R.route_cost(R.route_schedule(stops, matrix, departures, route_col=key), route_col=key)
-    solved = RJ.solve(RJ.search_inputs(stops, matrix, departures, key=key, pins=pins))
+    solved = RJ.solve(RJ.search_inputs(stops, matrix, departures, key=key, pins=pins)).checkpoint()
     report = RJ.optimization_report(original, solved, stops, tort, key=key)
     first = stops.where(F.col("position") == 1).select(key, "latitude", "longitude")
     weather = W.attach_snapshot(first, snapshots, missing_reason=DEFAULT_SNAPSHOT_REASON).select(
         key, *ROUTE_RESULT_WEATHER)
     route_ids = meta.select(key, "route_id")
     result = report.join(route_ids, key).join(weather, key, "left")
-    rejects = validation.where(~F.col("valid")).select(key, "route_id", "n_stops", "reasons")
+    rejects = RJ.rejected_routes(validation, solved, key).select(key, "route_id", "n_stops", "reasons")
     return result.select(key, "route_id", *RJ.REPORT_COLUMNS, *ROUTE_RESULT_WEATHER), rejects
 
 
 def optimize_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid route request: pinned stops held, request departure, first stop's weather."""
-    return optimize_request_table(read_feed(spark, data_dir, "route_requests"), latest_snapshots(spark, data_dir))[0]
+    outcome = optimize_request_table(read_feed(spark, data_dir, "route_requests"), latest_snapshots(spark, data_dir))
+    return workspace.write_outcome(spark, data_dir, "optimized_requests", *outcome)

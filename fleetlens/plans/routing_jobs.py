@@ -229,7 +229,8 @@ def solve(rows: DataFrame) -> DataFrame:
 
 
 def _solved_columns(solved: DataFrame, rstops: DataFrame, key: str = "route_id") -> DataFrame:
-    """Order as stop ids and stop sequences, plus rounded figures, from solver output."""
+    """Order as stop ids and stop sequences, plus rounded figures, of the routes that the search solved."""
+    solved = solved.where("error is null")
     pos = solved.select("route_key", F.posexplode("order").alias("_k", "_idx"))
     named = pos.join(
         rstops.select(F.col(key).cast("string").alias("route_key"), (F.col("position") - 1).alias("_idx"), "stop_id",
@@ -246,6 +247,13 @@ def _solved_columns(solved: DataFrame, rstops: DataFrame, key: str = "route_id")
     return R.with_cost_columns(solved).join(lists, on="route_key", how="left")
 
 
+def rejected_routes(validation: DataFrame, solved: DataFrame, key: str = "route_id") -> DataFrame:
+    """Validation rows of the routes without a result: invalid ones, and those whose search failed."""
+    failed = solved.where("error is not null").select(F.col("route_key").alias(key), F.array(F.concat(F.lit("search failed: "), "error")).alias("_failure"))
+    rows = validation.join(failed, key, "left").where(~F.col("valid") | F.col("_failure").isNotNull())
+    return rows.withColumn("reasons", F.coalesce("_failure", "reasons")).drop("_failure", "valid")
+
+
 def sequence_search(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
     ri = routing_inputs(spark, data_dir)
     sizes = ri.rstops.groupBy("route_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -310,25 +318,23 @@ def optimization_report(original: DataFrame, solved: DataFrame, rstops: DataFram
     ).select(F.col("route_key").cast(rstops.schema[key].dataType).alias(key), *REPORT_COLUMNS)
 
 
-def optimize_routes_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(report, rejects): one report row per valid route and one reject row per invalid route."""
-    ri = routing_inputs(spark, data_dir)
+def optimize_routes_frames(ri: RoutingInputs) -> tuple[DataFrame, DataFrame]:
+    """(report, rejects): one row per solved route, and one per other route with the reasons."""
     original = R.route_cost(_schedule(ri))
-    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures))
+    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures)).checkpoint()
     report = optimization_report(original, solved, ri.rstops, ri.tortuosity)
-    rejects = ri.validation.where(~F.col("valid")).select("route_id", "n_stops", "reasons")
-    return report, rejects
+    return report, rejected_routes(ri.validation, solved).select("route_id", "n_stops", "reasons")
 
 
 def optimize_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-sequence every valid route and report before and after."""
-    return optimize_routes_frames(spark, data_dir)[0]
+    """Re-sequence every valid route and report before and after; writes the report and the rejected routes."""
+    return workspace.write_outcome(spark, data_dir, "optimized_routes", *optimize_routes_frames(routing_inputs(spark, data_dir)))
 
 
 def compare_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-by-stop new order next to the original one, flagging moved stops."""
     ri = routing_inputs(spark, data_dir)
-    report = optimize_routes(spark, data_dir)
+    report, _ = optimize_routes_frames(ri)
     exploded = report.select("route_id", F.posexplode("optimized_stop_ids").alias("_p", "stop_id"))
     j = exploded.join(ri.rstops.select("route_id", "stop_id", "stop_sequence", "position", "latitude", "longitude"),
                       on=["route_id", "stop_id"], how="left")
@@ -358,7 +364,10 @@ def position_delay_rows(features: DataFrame, rstops: DataFrame, matrix: DataFram
     route cover every order; they are scored once, and the search only looks
     them up.
     """
-    feats = features.dropDuplicates(["stop_id"]).drop("stop_sequence", "planned_travel_min", "position")
+    features = features.drop("stop_sequence", "planned_travel_min", "position")
+    # Copies of a stop differ in the distance to the next one, which is 0 between them: the largest copy has the real one.
+    order = ["distance_to_next_stop", *[c for c in features.columns if c not in ("stop_id", "distance_to_next_stop")]]
+    feats = features.groupBy("stop_id").agg(F.max(F.struct(*order)).alias("_f")).select("stop_id", "_f.*")
     base = rstops.select("route_id", "stop_id", F.col("position").alias("stop_position"))
     sizes = rstops.groupBy("route_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     stops = base.join(sizes, "route_id").join(feats.drop("route_id"), "stop_id", "left")
@@ -382,6 +391,8 @@ def optimize_routes_model_delay(spark: SparkSession, data_dir: str) -> DataFrame
     rows = position_delay_rows(feature_table(spark, data_dir), ri.rstops, ri.matrix)
     scored = predict_features(spark, data_dir, rows).select(
         "route_id", "stop_position", "position", "pred_position", F.col("predicted_delay_min").alias("delay_min"))
-    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures, position_delays=scored)).persist()
+    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures, position_delays=scored)).checkpoint()
     original = original_from_solver(solved, "route_id", "string")
-    return optimization_report(original, solved, ri.rstops, ri.tortuosity)
+    report = optimization_report(original, solved, ri.rstops, ri.tortuosity)
+    rejects = rejected_routes(ri.validation, solved).select("route_id", "n_stops", "reasons")
+    return workspace.write_outcome(spark, data_dir, "optimized_routes_model_delay", report, rejects)

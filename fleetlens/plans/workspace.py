@@ -13,8 +13,10 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "fleetlens.workspace"
 
@@ -42,7 +44,7 @@ def dataset_area(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 #: Part of every stored output's key. Raise it when typed tables, features or the model change for the same input.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
@@ -70,3 +72,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Spark uses for it."""
     fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
+
+
+def stored(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept in ``folder``; made and written there when no complete copy exists.
+
+    Each attempt writes a folder of its own, so an interrupted or concurrent one does no harm.
+    """
+    fs, path = _file_system(spark, folder)
+    copies = sorted(str(x.getPath()) for x in fs.listStatus(path)) if fs.exists(path) else []
+    complete = next((c for c in copies if path_exists(spark, f"{c}/_SUCCESS")), None)
+    if complete is None:
+        complete = f"{folder}/{uuid.uuid4().hex}"
+        make().write.parquet(complete)
+    return spark.read.parquet(complete)
+
+
+def write_outcome(spark: SparkSession, data_dir: str, job: str, results: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Writes a run's results and rejects side by side in a new folder; returns the written results."""
+    run = dataset_area(spark, data_dir, job, uuid.uuid4().hex)
+    rejects.write.parquet(f"{run}/rejects")
+    results.write.parquet(f"{run}/results")
+    return spark.read.parquet(f"{run}/results")

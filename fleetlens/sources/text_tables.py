@@ -199,9 +199,7 @@ def load_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     read_text_table(spark, source).schema  # fail here when the export is absent or unreadable
     fp = workspace.input_fingerprint(spark, data_dir, [name])
     store = workspace.dataset_area(spark, data_dir, f"typed-{fp}", name)
-    if not workspace.path_exists(spark, store + "/_SUCCESS"):
-        typed_view(spark, data_dir, name).write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+    return workspace.stored(spark, store, lambda: typed_view(spark, data_dir, name))
 
 
 def try_load_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

@@ -114,3 +114,22 @@ def test_optimized_routes_are_permutations_and_never_costlier(spark, sf_small):
     )
     assert bad.count() == 0
     assert rep.count() == job("validate_routes")(spark, sf_small).where("valid").count()
+
+
+def test_failing_route_does_not_stop_others(spark):
+    ok = dict(route_key="a", service_us=[0, 0], close_us=[10**12] * 2, delay_us=[0, 0], edge_src=[1, 2], edge_dst=[2, 1],
+              edge_us=[60_000_000, 60_000_000], pd_stop=None, pd_at=None, pd_pred=None, pd_us=None, pins=None)
+    broken = ok | dict(route_key="b", edge_dst=[2, 9])  # leads to a stop that doesn't exist
+    ints, longs = "array<int>", "array<long>"
+    rows = spark.createDataFrame([ok, broken], f"route_key string, service_us {longs}, close_us {longs}, delay_us {longs}, "
+                                 f"edge_src {ints}, edge_dst {ints}, edge_us {longs}, pd_stop {ints}, pd_at {ints}, "
+                                 f"pd_pred {ints}, pd_us {longs}, pins {ints}")
+    solved = RJ.solve(rows)
+    got = {r.route_key: r for r in solved.collect()}
+    assert got["a"].order == [0, 1] and got["a"].travel_us == 60_000_000 and got["a"].error is None
+    assert got["b"].order is None and got["b"].error.startswith("IndexError")
+
+    validation = spark.createDataFrame([("a", 2, True, []), ("b", 2, True, []), ("c", 1, False, ["too few stops"])],
+                                       "route_id string, n_stops int, valid boolean, reasons array<string>")
+    rejects = {r.route_id: r.reasons for r in RJ.rejected_routes(validation, solved).collect()}
+    assert set(rejects) == {"b", "c"} and rejects["b"][0].startswith("search failed") and rejects["c"] == ["too few stops"]
