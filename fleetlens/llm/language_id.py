@@ -130,6 +130,9 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> By
     """Fits a network to a bounded sample of the rows (doc_id, text, lang)."""
     place = F.xxhash64("doc_id")
     ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang", place.alias("place"))
+    # Twice as many as wanted have a hash below this bound, so few rows of even the commonest language are sorted.
+    bounds = saved(ids.groupBy("lang").agg((2.0**64 * (2 * per_language + 100) / F.count("*") - 2.0**63).alias("bound")).withColumnRenamed("lang", "of"))
+    ids = join_small(ids, bounds, F.col("lang") == F.col("of")).where("place <= bound").select("doc_id", "lang", "place")
     chosen = ids.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))).where(F.col("n") <= per_language)
     start = 1 + F.pmod(place, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
     part = labelled.select(F.col("doc_id").alias("id"), F.col("lang").alias("of"), F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("part"))
