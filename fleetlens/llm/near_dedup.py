@@ -23,13 +23,12 @@ ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.partitions import shuffle_partitions
 from fleetlens.llm.components import components
 from fleetlens.llm.hashing import mixed, shingle_hashes
 from fleetlens.llm.text import join_small, saved
@@ -38,6 +37,9 @@ from fleetlens.plans.session import ship_package
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 24, 6
+#: A tile of candidate pairs holds two stretches of about this many elements; a square has at least MIN_SIDE tiles a side.
+TILE_ELEMENTS = 4_000_000
+MIN_SIDE = 4
 
 
 def weighted_elements(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -80,10 +82,13 @@ def dart_signatures(documents: list[np.ndarray], size: int = BANDS * ROWS, spare
     return signatures
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted arrays of elements."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / max(1, len(a) + len(b) - common)
+def similarities(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of a document (not empty) with each of the others, all given by their sorted elements."""
+    sizes = np.array([len(x) for x in others])
+    theirs = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, theirs), len(one) - 1)] == theirs
+    common = np.bincount(np.repeat(np.arange(len(others)), sizes), found, len(others))
+    return common / (len(one) + sizes - common)
 
 
 _FACTORS = mixed(np.arange(1, ROWS + 1, dtype="u8")) | np.uint64(1)
@@ -105,40 +110,58 @@ def _sketch(batches):
                 keys = mixed((groups * _FACTORS).sum(2) + np.arange(BANDS, dtype="u8")).view("i8")
                 for i, k in zip(some, keys, strict=True):
                     bands[i] = k
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                                             ["doc_id", "content", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                                              pa.array([len(e) for e in elements], pa.int64())], ["doc_id", "content", "bands", "weight"])
 
 
 def _similar(threshold: float):
-    def compare(batches):
-        recent: OrderedDict = OrderedDict()
-
-        def elements(key: bytes, text: str) -> np.ndarray:
-            if key not in recent:
-                recent[key] = weighted_elements(text)
-                if len(recent) > 256:
-                    recent.popitem(last=False)
-            return recent[key]
+    """Compares the pairs of each tile. Rows come by tile, its texts (without v) before its pairs, and those by u."""
 
-        for batch in batches:
-            u, v, a, b = (c.to_pylist() for c in batch.columns)
-            near = [similarity(elements(i, x), elements(j, y)) >= threshold for i, j, x, y in zip(u, v, a, b, strict=True)]
-            yield batch.select(["u", "v"]).filter(pa.array(near, pa.bool_()))
+    def compare(batches):
+        tile, held = None, {}
+        for whole in batches:
+            for start in range(0, len(whole), 256):
+                batch = whole.slice(start, 256)
+                near, others = [], []
+                rows = list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
+                for i, (at, u, v, text) in enumerate(rows):
+                    if at != tile:
+                        tile, held = at, {}
+                    if v is None:
+                        held[u] = weighted_elements(text)
+                        near.append(False)
+                        continue
+                    others.append(held[v])
+                    if i + 1 == len(rows) or rows[i + 1][:2] != (at, u) or rows[i + 1][2] is None:
+                        near.extend((similarities(held[u], others) >= threshold).tolist())
+                        others = []
+                yield batch.select(["u", "v"]).filter(pa.array(near, pa.bool_()))
 
     return compare
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (u, v) whose texts reach the threshold."""
+    """The pairs (u, v) whose texts reach the threshold.
+
+    Both ends' hashes deal the pairs to the tiles of a square. A tile gets each text once,
+    however many of its pairs have it, and the square grows with the texts, so that a
+    tile's share of them fits into a task.
+    """
     pairs = saved(pairs)
-    needed = saved(pairs.select(F.explode(F.array("u", "v")).alias("content")).distinct().join(nodes.select("content", "doc_id", "no_id"), "content"))
+    ends = pairs.select(F.explode(F.array("u", "v")).alias("content")).distinct()
+    needed = saved(ends.join(nodes.select("content", "doc_id", "no_id", "weight"), "content"))
+    side = MIN_SIDE + (needed.agg(F.sum("weight")).first()[0] or 0) // TILE_ELEMENTS
     same = F.col("id").eqNullSafe(F.col("doc_id"))
     texts = join_small(docs.select(F.col("doc_id").alias("id"), "text"), needed, same).select("content", "text")
     # Rows that repeat a doc_id with another text are told apart by what they contain.
-    texts = saved(texts.mapInArrow(_own_text, "content binary, text string").dropDuplicates(["content"]))
-    both = pairs.join(texts.select(F.col("content").alias("u"), F.col("text").alias("a")), "u").join(
-        texts.select(F.col("content").alias("v"), F.col("text").alias("b")), "v")
-    return saved(both.select("u", "v", "a", "b").mapInArrow(_similar(threshold), "u binary, v binary"))
+    texts = texts.mapInArrow(_own_text, "content binary, text string").dropDuplicates(["content"])
+    tile = F.pmod(F.xxhash64("u"), F.lit(side)) * side + F.pmod(F.xxhash64("v"), F.lit(side))
+    tiled = pairs.select(tile.alias("tile"), "u", "v")
+    places = tiled.select("tile", F.explode(F.array("u", "v")).alias("content")).distinct()
+    held = places.join(texts, "content").select("tile", F.col("content").alias("u"), F.lit(None).cast("binary").alias("v"), "text")
+    rows = held.union(tiled.withColumn("text", F.lit(None).cast("string"))).repartition(shuffle_partitions(docs.sparkSession), "tile")
+    rows = rows.sortWithinPartitions("tile", F.col("v").isNotNull(), "u")
+    return saved(rows.mapInArrow(_similar(threshold), "u binary, v binary"))
 
 
 def _own_text(batches):
@@ -151,9 +174,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: doc_id, class_id (the class's smallest doc_id), class_size and kept."""
     ship_package(docs.sparkSession)
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    rows = saved(docs.mapInArrow(_sketch, "doc_id long, content binary, bands array<long>"))
+    rows = saved(docs.mapInArrow(_sketch, "doc_id long, content binary, bands array<long>, weight long"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")).alias("first")
-    nodes = saved(rows.where("content is not null").groupBy("content").agg(first, F.first("bands").alias("bands")).select("content", "first.*", "bands"))
+    nodes = rows.where("content is not null").groupBy("content").agg(first, F.first("bands").alias("bands"), F.first("weight").alias("weight"))
+    nodes = saved(nodes.select("content", "first.*", "bands", "weight"))
     placed = nodes.select("content", F.explode("bands").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("content").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = saved(placed.join(leaders.select("bucket", "leader"), "bucket"))

@@ -94,7 +94,7 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     label = {i: i for i in elements}
     for a in elements:
         for b in elements:
-            if a is not None and b is not None and len(elements[a]) and near_dedup.similarity(elements[a], elements[b]) >= 0.8:
+            if a is not None and b is not None and len(elements[a]) and near_dedup.similarities(elements[a], [elements[b]])[0] >= 0.8:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {k: new if v == old else v for k, v in label.items()}
     got = near_dedup.near_duplicates(docs).collect()
