@@ -9,6 +9,7 @@ entirely in the JVM.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -41,6 +42,9 @@ CATEGORICAL_CANDIDATES = [
 
 MISSING_LEVEL = "missing"
 
+#: The most training rows in a partition, about.
+PARTITION_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -138,6 +142,11 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     return out
 
 
+def _safe_name(name: str) -> str:
+    """A model input's column name: dots and backticks mean something else in one, so they are percent-encoded."""
+    return name.replace("%", "%25").replace(".", "%2E").replace("`", "%60")
+
+
 def _num(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
@@ -155,7 +164,7 @@ class Preparation:
 
     @property
     def input_names(self) -> list[str]:
-        return [f"num__{f}" for f in self.kept_numeric] + [f"cat__{f}_{lvl}" for f, lvl, _, _ in self.levels]
+        return [f"num__{f}" for f in self.kept_numeric] + [_safe_name(f"cat__{f}_{lvl}") for f, lvl, _, _ in self.levels]
 
     def sql(self) -> str:
         exprs = []
@@ -169,7 +178,7 @@ class Preparation:
             q = lvl.replace("\\", "\\\\").replace("'", "\\'")
             exprs.append(
                 f"CASE WHEN coalesce(cast(`{f}` as string), '{MISSING_LEVEL}') = '{q}' THEN 1.0D ELSE 0.0D END "
-                f"AS `cat__{f}_{lvl.replace('`', '``')}`"
+                f"AS `{_safe_name(f'cat__{f}_{lvl}')}`"
             )
         return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__" if exprs else "SELECT * FROM __THIS__"
 
@@ -246,10 +255,11 @@ def fit_model(train: DataFrame, params: BoostingParams = BoostingParams()) -> tu
         VectorAssembler(inputCols=prep.input_names, outputCol="features", handleInvalid="keep"),
         gbt,
     ])
-    # Tree learning makes a pass over the data per tree level; one partition per core
-    # keeps every pass fully parallel without paying for extra tasks.
+    # Tree learning makes a pass over the data per tree level; one partition per core keeps
+    # every pass fully parallel without extra tasks, as long as a partition fits into memory.
+    data = train.where(F.col(LABEL).isNotNull())
     cores = train.sparkSession.sparkContext.defaultParallelism
-    data = train.where(F.col(LABEL).isNotNull()).repartition(cores)
+    data = data.repartition(max(cores, data.count() // PARTITION_ROWS))
     return pipeline.fit(data), prep
 
 
@@ -303,7 +313,7 @@ def verdict(train_mae: Column, test_mae: Column) -> Column:
 
 
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
-    names = model.stages[1].getInputCols()
+    names = [unquote(c) for c in model.stages[1].getInputCols()]
     imp = model.stages[-1].featureImportances.toArray()
     return [(n, float(imp[i]) if i < len(imp) else 0.0) for i, n in enumerate(names)]
 

@@ -33,13 +33,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def validate_delay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring requests with defaults applied, split into valid ones and rejects with reasons."""
-    return Q.validate_delay_requests(read_feed(spark, data_dir, "delay_requests"))
+    """Scoring requests with defaults applied, valid or not; the rejects are written with their reasons too."""
+    return workspace.write_validated(spark, data_dir, "validated_delay_requests", Q.validate_delay_requests(read_feed(spark, data_dir, "delay_requests")))
 
 
 def validate_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route re-sequencing requests with their reasons for rejection, if any."""
-    return Q.validate_route_requests(read_feed(spark, data_dir, "route_requests"))
+    """Route re-sequencing requests with their reasons for rejection, if any; the rejects are written too."""
+    return workspace.write_validated(spark, data_dir, "validated_route_requests", Q.validate_route_requests(read_feed(spark, data_dir, "route_requests")))
 
 
 def route_request_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def attach_current_weather_frame(valid: DataFrame, snapshots: DataFrame) -> Data
 
 def attach_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid scoring request with the current snapshot of its location (or the default)."""
-    valid = validate_delay_requests(spark, data_dir).where("valid")
+    valid = Q.validate_delay_requests(read_feed(spark, data_dir, "delay_requests")).where("valid")
     att = attach_current_weather_frame(valid, latest_snapshots(spark, data_dir))
     return att.select("request_id", "latitude", "longitude", "snapshot_payload_id", *W.SNAPSHOT_COLUMNS)
 
@@ -112,7 +112,7 @@ def request_feature_frame(attached: DataFrame) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 serving features of each valid scoring request."""
-    valid = validate_delay_requests(spark, data_dir).where("valid")
+    valid = Q.validate_delay_requests(read_feed(spark, data_dir, "delay_requests")).where("valid")
     feats = request_feature_frame(attach_current_weather_frame(valid, latest_snapshots(spark, data_dir)))
     return feats.select("request_id", *REQUEST_FEATURES)
 
@@ -154,24 +154,25 @@ def standard_normal_draws(draws: int = NOISE_DRAWS) -> list[float]:
 def noise_interval_columns(d, draws: int = NOISE_DRAWS, coverage: float = 0.90) -> dict:
     """Quantiles and deviation of draws max(0, d + s z), s = 0.05 |d| + 0.5, z fixed standard normals.
 
-    The same ``draws`` standard normal values serve every row, and everything
-    else is a higher-order array expression evaluated in the JVM.
+    The same ``draws`` standard normal values serve every row. A draw rises with its z, so
+    a quantile needs only the two draws around it. Draws cut to 0 are those with the least
+    z; sums over all others are known beforehand for any number of them.
     """
-    zs = F.array(*[F.lit(float(v)) for v in standard_normal_draws(draws)])
+    zs = np.sort(standard_normal_draws(draws))
     s = F.abs(d) * 0.05 + 0.5
-    sims = F.array_sort(F.transform(zs, lambda x: F.greatest(d + s * x, F.lit(0.0))))
-    alpha = (1 - coverage) / 2
 
     def quantile(q: float):
-        pos = q * (draws - 1)
-        lo = int(np.floor(pos))
-        frac = pos - lo
-        hi = min(lo + 1, draws - 1)
-        return F.element_at(sims, lo + 1) + (F.element_at(sims, hi + 1) - F.element_at(sims, lo + 1)) * frac
-
-    mean = F.aggregate(sims, F.lit(0.0), lambda acc, x: acc + x) / draws
-    var = F.aggregate(sims, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / draws
-    return {"q05": quantile(alpha), "q95": quantile(1 - alpha), "std_dev": F.sqrt(var)}
+        low, part = divmod(q * (draws - 1), 1)
+        a, b = (F.greatest(d + s * float(zs[min(int(low) + i, draws - 1)]), F.lit(0.0)) for i in (0, 1))
+        return a + (b - a) * part
+
+    sums = F.array(*[F.array(F.lit(float(draws - k)), F.lit(float(zs[k:].sum())), F.lit(float((zs[k:] ** 2).sum()))) for k in range(draws + 1)])
+    n_cut = F.size(F.filter(F.array(*[F.lit(float(z)) for z in zs]), lambda z: d + s * z < 0))
+    left = F.element_at(sums, n_cut + 1)
+    mean = (left[0] * d + left[1] * s) / draws
+    square = (left[0] * d * d + 2 * left[1] * d * s + left[2] * s * s) / draws
+    alpha = (1 - coverage) / 2
+    return {"q05": quantile(alpha), "q95": quantile(1 - alpha), "std_dev": F.sqrt(F.greatest(square - mean * mean, F.lit(0.0)))}
 
 
 def noise_interval(spark: SparkSession, data_dir: str) -> DataFrame:

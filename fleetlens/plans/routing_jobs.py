@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import minutes_to_micros, round_even
-from fleetlens.functions.timeparts import diff_micros
+from fleetlens.functions.timeparts import add_micros, diff_micros
 from fleetlens.operators import routing as R
 from fleetlens.operators import sequencing as S
 from fleetlens.operators.weather import alert_level, risk_band
@@ -54,8 +54,8 @@ def routing_inputs(spark: SparkSession, data_dir: str) -> RoutingInputs:
 
 
 def validate_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which routes can be re-sequenced, with the reasons for those that cannot."""
-    return R.validate_routes(load_typed(spark, data_dir, "route_stops"))
+    """Which routes can be re-sequenced; those that cannot are written with their reasons too."""
+    return workspace.write_validated(spark, data_dir, "validated_routes", R.validate_routes(load_typed(spark, data_dir, "route_stops")))
 
 
 def route_tortuosity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +331,39 @@ def optimize_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.write_outcome(spark, data_dir, "optimized_routes", *optimize_routes_frames(routing_inputs(spark, data_dir)))
 
 
+def in_solved_order(rstops: DataFrame, matrix: DataFrame, solved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Routing stops and the legs between neighbours, with positions in the order that the search found."""
+    places = solved.where("error is null").select(F.col("route_key").alias("route_id"), F.posexplode("order").alias("new", "old"))
+    places = places.select("route_id", (F.col("old") + 1).alias("position"), (F.col("new") + 1).alias("new"))
+    stops = rstops.join(places, ["route_id", "position"]).withColumn("position", F.col("new")).drop("new")
+    src = places.select("route_id", F.col("position").alias("src_position"), F.col("new").alias("src"))
+    dst = places.select("route_id", F.col("position").alias("dst_position"), F.col("new").alias("dst"))
+    legs = matrix.join(src, ["route_id", "src_position"]).join(dst, ["route_id", "dst_position"]).where("dst = src + 1")
+    return stops, legs.select("route_id", F.col("src").alias("src_position"), F.col("dst").alias("dst_position"), "minutes")
+
+
+def latest_departures(schedule: DataFrame, departures: DataFrame) -> DataFrame:
+    """The latest departure that keeps every delivery window of a schedule, and the first stop that forbids a later one.
+
+    Leaving later shifts all finish times alike, so the least time between a finish and its
+    window's close decides. Without any window there is no latest departure.
+    """
+    spare = diff_micros(F.col("time_window_close"), F.col("finish_at"))
+    least = schedule.withColumn("spare", spare).groupBy("route_id").agg(
+        F.min(F.when(F.col("spare").isNotNull(), F.struct("spare", "position", "stop_id"))).alias("least"))
+    df = departures.join(least, "route_id")
+    slack = F.when(F.col("source") != "as_of", round_even(F.col("least.spare") / F.lit(60_000_000.0), 2))
+    return df.select("route_id", "departure", add_micros(F.col("departure"), F.col("least.spare")).alias("latest_departure"),
+                     slack.alias("slack_min"), F.col("least.stop_id").alias("deciding_stop_id"))
+
+
+def departure_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each re-sequenced route must leave at the latest to keep all its delivery windows."""
+    ri = routing_inputs(spark, data_dir)
+    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures)).checkpoint()
+    return latest_departures(R.route_schedule(*in_solved_order(ri.rstops, ri.matrix, solved), ri.departures), ri.departures)
+
+
 def compare_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-by-stop new order next to the original one, flagging moved stops."""
     ri = routing_inputs(spark, data_dir)

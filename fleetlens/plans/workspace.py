@@ -94,3 +94,12 @@ def write_outcome(spark: SparkSession, data_dir: str, job: str, results: DataFra
     rejects.write.parquet(f"{run}/rejects")
     results.write.parquet(f"{run}/results")
     return spark.read.parquet(f"{run}/results")
+
+
+def write_validated(spark: SparkSession, data_dir: str, job: str, validated: DataFrame) -> DataFrame:
+    """Writes validated rows (column ``valid``), and those that are not valid once more as rejects; returns the former."""
+    run = dataset_area(spark, data_dir, job, uuid.uuid4().hex)
+    validated.write.parquet(f"{run}/results")
+    written = spark.read.parquet(f"{run}/results")
+    written.where("not valid").write.parquet(f"{run}/rejects")
+    return written

@@ -7,9 +7,9 @@ import os
 
 import duckdb
 
-from fleetlens.plans import enrichment_jobs, model_jobs, request_jobs, routing_jobs
+from fleetlens.plans import enrichment_jobs, history_jobs, model_jobs, request_jobs, routing_jobs
 
-JOB_MODULES = [enrichment_jobs, routing_jobs, request_jobs, model_jobs]
+JOB_MODULES = [enrichment_jobs, routing_jobs, request_jobs, model_jobs, history_jobs]
 
 
 def job(name: str):

@@ -96,3 +96,12 @@ def test_exact_medians_with_ties_and_even_counts(spark):
     assert got["few"] == float(np.median([r[2] for r in rows if r[2] is not None]))
     even = spark.createDataFrame([(float(v),) for v in cont[:1000]], "cont double")
     assert M.exact_medians(even, ["cont"])["cont"] == float(np.median(cont[:1000]))
+
+
+def test_levels_may_hold_dots_and_backticks(spark, fitted):
+    _, train, _, _, _ = fitted
+    odd = train.withColumn("road_type", F.when(F.col("road_type") == "urban", "n.a.").when(F.col("road_type") == "rural", "a`b%2E").otherwise("x"))
+    model, prep = M.fit_model(odd, M.BoostingParams(rounds=1, max_depth=2))
+    names = [name for name, _ in M.feature_importance(model)]
+    assert {"cat__road_type_n.a.", "cat__road_type_a`b%2E", "cat__road_type_x"} <= set(names) and len(names) == len(prep.input_names)
+    assert M.raw_predictions(model, odd).where("prediction is null").isEmpty()
