@@ -44,24 +44,36 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _WORDS = re.compile(r"[a-z]+")
 
 
-def _is_part(attributes: str) -> bool:
-    return "=" in attributes and any(not PARTS.isdisjoint(_WORDS.findall(x.lower())) for x in _NAMES.findall(attributes))
+def _part(attributes: str) -> int:
+    """2 if a whole class, id or role names a part around the article, 1 if only a word in it does, else 0."""
+    if "=" not in attributes:
+        return 0
+    names = [_WORDS.findall(x) for value in _NAMES.findall(attributes) for x in value.lower().split()]
+    return max((2 if PARTS.issuperset(x) else 0 if PARTS.isdisjoint(x) else 1 for x in names if x), default=0)
 
 
 def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's blocks of text outside menus and the like, each with whether an article element holds it."""
+    """The page's blocks of text outside menus and the like, each with whether an article element holds it.
+
+    A part that holds the page's longest article is no menu, whatever it is called. Within an
+    article, and on pages without one, only a whole name marks a part.
+    """
     lines, parts, at = [], [], 0
-    # Open elements, each with whether it (or one around it) is left out, and whether it is in an article.
-    stack = [("", False, False)]
+    # Open elements, each with the parts around its text (place, and whether a whole name marks it), its article's number
+    # and whether it is a marked inline element, whose own text is left out of the block around it.
+    stack: list[tuple[str, tuple, int, bool]] = [("", (), 0, False)]
+    around, sizes = {0: ()}, {0: 0}
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, stack[-1][2]))
+            _, marks, article, _ = next(x for x in reversed(stack) if not x[3])
+            lines.append((text, marks, article))
+            sizes[article] += len(text)
 
     while m := _TAG.search(page, at):
-        if not stack[-1][1] and m.start() > at:
+        if m.start() > at and not stack[-1][3]:
             parts.append(page[at : m.start()])
         at = m.end()
         if not m[2]:
@@ -79,23 +91,31 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif name not in VOID:
-            _, out, inside = stack[-1]
-            marked = _is_part(m[3])
+            _, marks, article, inline = stack[-1]
+            marked = _part(m[3])
             if name in INLINE:
-                if marked:  # only a marked inline element needs its end
-                    stack.append((name, True, inside))
-                elif out and stack[-1][0] == name:
-                    stack.append((name, out, inside))
+                if marked == 2:  # only a marked inline element needs its end
+                    stack.append((name, (*marks, (at, True)), article, True))
+                elif inline and stack[-1][0] == name:
+                    stack.append((name, marks, article, True))
                 continue
             if stack[-1][0] == "p" or name == "body" and stack[-1][0] == "head":
                 stack.pop()
-                _, out, inside = stack[-1]
-            framed = name in FRAME or marked and name != "body" or name == "header" and not inside
-            stack.append((name, out or framed, inside or name in ("article", "main")))
-    if not stack[-1][1]:
+            _, marks, article, _ = stack[-1]
+            if name in FRAME or name == "header" and not article:
+                marked = 2
+            if name != "body" and (marked == 2 or marked and not article):
+                marks = (*marks, (at, marked == 2))
+            if name in ("article", "main") and not article:
+                article = len(sizes)
+                around[article], sizes[article] = marks, 0
+            stack.append((name, marks, article, False))
+    if not stack[-1][3]:
         parts.append(page[at:])
     end_block()
-    return lines
+    longest = max(sizes.keys() - {0}, key=lambda k: (sizes[k], -k), default=0)
+    cleared = set(around[longest])
+    return [(text, article > 0) for text, marks, article in lines if not any(x not in cleared and (x[1] or longest) for x in marks)]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

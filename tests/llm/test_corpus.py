@@ -201,3 +201,14 @@ def test_page_text(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == {1: "First text", 2: "Second text", 3: "A & B One twothree Four five", 4: "", 5: "plain"}
     assert page_text.extract_pages(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<div class="layout with-sidebar"><h1>Lead</h1><article>Body</article></div>', "Lead Body"),
+    ('<form id="search"><main>Body</main></form><div class="related"><article>Card</article></div>', "Body"),
+    ('<div id="page" class="no-sidebar"><p>Body</p></div>', "Body"),
+    ('<article>Body<section id="related-work">More</section><div class="social-share">Like</div></article>', "Body More"),
+    ('<p>One<span class="ad">Buy<div>Now</div></span> two</p>', "One two"),
+])
+def test_names_of_wrappers_dont_drop_the_article(page, text):
+    assert " ".join(x for x, _ in page_text.text_lines(page)) == text
