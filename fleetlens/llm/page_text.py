@@ -1,30 +1,39 @@
 """Main text of web pages, by differencing pages with neighbouring URLs.
 
-Pages of a host that lie near each other share a template. Pages are dealt out in order
-of host and URL path, so each meets its neighbours inside one partition; a host of any
-size spreads over many partitions. The text lines of a page are aligned with those of the
-neighbour whose path is more alike, by longest common subsequence, and shared lines go.
+Pages of a host that lie near each other share a template. In order of host and URL path,
+each page is aligned by longest common subsequence with the nearest pages of its host
+whose lines differ from its own, and lines that they share go. Pages that have most of
+its text are likely copies and come last in that choice.
 
 Menus and adverts that a site fills anew for every page are not shared, and an article
-may quote a line that its neighbour has too. Markup settles both: lines inside navigation,
-footers, adverts, forms and the like go, and lines inside a page's article element stay.
-A page that would lose all of its text is a copy of its neighbour and keeps it.
+may quote a line that a neighbour has too. Markup is a further sign: lines inside
+navigation, footers, adverts, forms and the like go, and a line inside an article element
+goes only if both of the closest pages share it. Where they share most of the article,
+it is the same article and stays. A page that would lose all of its text keeps it.
+
+Pages are dealt out by stretches of that order, so a host of any size spreads over many
+partitions. The pages around a stretch are sent along with it, so the result doesn't
+depend on the number of partitions.
 
 Defined results: null html is empty and has an empty text; a null url is on a host of its
-own; a page without a neighbour in its partition loses no shared lines; repeated rows are
-handled alike; further columns are ignored; an empty table gives an empty result.
+own; a page without others on its host loses no shared lines; repeated rows are handled
+alike; further columns are ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import deque
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.partitions import shuffle_partitions
+from fleetlens.llm.text import saved
 from fleetlens.plans.session import ship_package
 
 #: Elements whose content is never text.
@@ -39,6 +48,9 @@ PARTS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsore
          "newsletter", "subscribe", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "comment", "comments", "share",
          "social", "related", "popup", "modal", "footer", "contentinfo", "complementary", "search"}
 
+#: Differing pages that a page meets on each side.
+NEAR = 2
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
@@ -141,12 +153,18 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The lines of the article, or else those that the neighbour doesn't share."""
-    shared = common_lines([t for t, _ in lines], [t for t, _ in neighbour]) if neighbour else set()
-    article = [t for t, inside in lines if inside]
-    own = article or [t for i, (t, _) in enumerate(lines) if i not in shared] or [t for t, _ in lines]
-    return " ".join(own)
+def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
+    """The lines less those of the template that the page shares with its neighbours (the most alike path first)."""
+    texts = [t for t, _ in lines]
+    size = lambda places: sum(len(texts[i]) for i in places)
+    shared = [common_lines(texts, [t for t, _ in x]) for x in neighbours]
+    shared.sort(key=lambda x: 2 * size(x) > size(range(len(texts))))
+    article = {i for i, (_, inside) in enumerate(lines) if inside}
+    gone = shared[0] - article if shared else set()
+    quoted = article.intersection(*shared[:2]) if shared else set()
+    if 2 * size(quoted) <= size(article):
+        gone |= quoted
+    return " ".join([t for i, t in enumerate(texts) if i not in gone] or texts)
 
 
 def _alike(a: str, b: str) -> int:
@@ -159,25 +177,154 @@ def _alike(a: str, b: str) -> int:
     return n
 
 
+def _digest(lines: list[tuple[str, bool]]) -> bytes:
+    return blake2b(repr(lines).encode("utf-8", "replace"), digest_size=16).digest()
+
+
+def _keys(batches):
+    for batch in batches:
+        digests = [_digest(text_lines(x or "")) for x in batch.column(3).to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(digests, pa.binary())], ["host", "path", "page_id", "lines"])
+
+
+def _place(host: str, path: str, page_id: int | None, lines: bytes) -> tuple:
+    """A page's place in the order that Spark sorts by."""
+    return host, path, page_id is not None, page_id or 0, lines
+
+
+def _nearest(places) -> list[tuple]:
+    """The first places with different lines on the first one's host, one more than a page meets."""
+    found: dict[bytes, tuple] = {}
+    for place in places:
+        if found and place[0] != next(iter(found.values()))[0] or len(found) > NEAR:
+            break
+        found.setdefault(place[4], place)
+    return list(found.values())
+
+
+def _ends(batches):
+    """The places at both ends of a partition, from the end inwards."""
+    first, last, head_done = {}, {}, False
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            place = _place(*row)
+            if not head_done:
+                head_done = bool(first) and place[0] != next(iter(first.values()))[0] or len(first) > NEAR
+                if not head_done:
+                    first.setdefault(place[4], place)
+            if last and place[0] != next(reversed(last.values()))[0]:
+                last = {}
+            last.pop(place[4], None)
+            last[place[4]] = place
+            if len(last) > NEAR + 1:
+                del last[next(iter(last))]
+    if first:
+        rows = [(side, k, *p) for side, places in ((0, first.values()), (1, reversed(last.values()))) for k, p in enumerate(places)]
+        names = ["side", "k", "host", "path", "has_id", "page_id", "lines"]
+        types = [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+
+def _stretches(keys: DataFrame, n: int) -> tuple[list[tuple], dict[tuple, list[int]]]:
+    """Where each of up to n stretches of the pages' order starts, and the stretches that a page around them is sent to as well."""
+    order = ["host", "path", "page_id", "lines"]
+    ends = keys.repartitionByRange(n, *order).sortWithinPartitions(*order).mapInArrow(
+        _ends, "side int, k int, host string, path string, has_id boolean, page_id long, lines binary")
+    found: dict[int, tuple[list, list]] = {}
+    for part, side, _, *place in sorted(tuple(r) for r in ends.select(F.spark_partition_id(), "*").collect()):
+        place[4] = bytes(place[4])
+        found.setdefault(part, ([], []))[side].append(tuple(place))
+    parts, around = sorted(found.values(), key=lambda x: x[0][0]), {}
+    for i, (first, last) in enumerate(parts):
+        before = _nearest(p for p in _from(first[0], (x[1] for x in reversed(parts[:i]))))
+        after = _nearest(p for p in _from(last[0], (x[0] for x in parts[i + 1:])))
+        for place in {*before, *after}:
+            around.setdefault(place, []).append(i)
+    return [x[0][0] for x in parts], around
+
+
+def _from(edge: tuple, parts):
+    """Places of the edge's host in the following parts; none once another host begins."""
+    for places in parts:
+        if places[0][0] != edge[0]:
+            return
+        yield from places
+
+
+def _deal(starts: list[tuple], around: dict[tuple, list[int]]):
+    """Sends each page's lines to its stretch, and to those that it lies next to."""
+    shape = pa.schema([("stretch", pa.int32()), ("own", pa.bool_()), ("host", pa.string()), ("path", pa.string()), ("page_id", pa.int64()),
+                       ("lines", pa.binary()), ("url", pa.string()), ("texts", pa.list_(pa.string())), ("inside", pa.list_(pa.bool_()))])
+
+    def deal(batches):
+        for whole in batches:
+            for start in range(0, len(whole), 500):
+                rows = []
+                for host, path, page_id, page, url in zip(*(c.to_pylist() for c in whole.slice(start, 500).columns), strict=True):
+                    lines = text_lines(page or "")
+                    place = _place(host, path, page_id, _digest(lines))
+                    row = host, path, page_id, place[4], url, [t for t, _ in lines], [x for _, x in lines]
+                    rows.append((max(0, bisect_right(starts, place) - 1), True, *row))
+                    rows.extend((i, False, *row) for i in around.get(place, ()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), shape, strict=True)], schema=shape)
+
+    return deal
+
+
 def _extract(batches):
-    """Pages arrive in order of host and path; each waits for the one after it."""
+    """Pages arrive in order; each waits until enough differing ones of its host have come after it."""
 
     def pages():
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                yield row, text_lines(row[4] or "")
-        yield None
+            for _, own, host, path, page_id, digest, url, texts, inside in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield own, host, path, page_id, digest, url, list(zip(texts, inside, strict=True))
+
+    def differing(page, others):
+        found = {}
+        for x in others:
+            if x[4] != page[4]:
+                found.setdefault(x[4], x)
+                if len(found) == NEAR:
+                    break
+        return list(found.values())
 
     def rows():
-        before = now = None
-        for after in pages():
-            if now:
-                (page_id, url, host, path, _), lines = now
-                near = [x for x in (before, after) if x and host and x[0][2] == host]
-                best = max(near, key=lambda x: _alike(x[0][3], path), default=None)
-                text = main_text(lines, best and best[1])
-                yield page_id, url, text, len(text)
-            before, now = now, after
+        before, waiting, kinds = {}, deque(), {}  # the last differing pages, those without a text yet, and their lines
+        last = (None, None)
+
+        def first():
+            nonlocal last
+            page = waiting.popleft()
+            own, host, path, page_id, digest, url, lines = page
+            kinds[digest][1] -= 1
+            if not kinds[digest][1]:
+                del kinds[digest]
+            if own:
+                near = differing(page, reversed(before.values())) + differing(page, waiting) if host else []
+                near.sort(key=lambda x: -_alike(x[2], path))
+                key = digest, [x[4] for x in near]
+                if last[0] != key:
+                    last = key, main_text(lines, [x[6] for x in near])
+                yield page_id, url, last[1], len(last[1])
+            before.pop(digest, None)
+            before[digest] = page
+            if len(before) > NEAR + 1:
+                del before[next(iter(before))]
+
+        for page in pages():
+            if waiting and waiting[-1][1] != page[1] or not waiting and before and next(iter(before.values()))[1] != page[1]:
+                while waiting:
+                    yield from first()
+                before.clear()
+            kind = kinds.setdefault(page[4], [page[6], 0])
+            kind[1] += 1
+            waiting.append((*page[:6], kind[0]))  # copies hold their lines once
+            while len(kinds) > NEAR or not page[1]:
+                if not waiting:
+                    break
+                yield from first()
+        while waiting:
+            yield from first()
 
     shape = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
     held, size = [], 0
@@ -195,9 +342,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Per row: page_id, url, text (the main text, empty if there is none) and n_chars."""
     ship_package(pages.sparkSession)
     url = F.coalesce("url", F.lit(""))
-    placed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
-                          F.lower(F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1)).alias("host"),
-                          F.regexp_extract(url, r"^[^/?#]*//[^/?#]*([^?#]*)", 1).alias("path"), "html")
-    keys = ["host", "path", "page_id"]
-    ordered = placed.repartitionByRange(shuffle_partitions(pages.sparkSession), *keys).sortWithinPartitions(*keys)
+    pages = pages.select(F.lower(F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1)).alias("host"),
+                         F.regexp_extract(url, r"^[^/?#]*//[^/?#]*([^?#]*)", 1).alias("path"), F.col("page_id").cast("long").alias("page_id"), "html", "url")
+    keys = saved(pages.drop("url").mapInArrow(_keys, "host string, path string, page_id long, lines binary"))
+    n = shuffle_partitions(pages.sparkSession)
+    starts, around = _stretches(keys, n)
+    dealt = pages.mapInArrow(_deal(starts, around), "stretch int, own boolean, host string, path string, page_id long, lines binary, url string, "
+                                                    "texts array<string>, inside array<boolean>")
+    ordered = dealt.repartitionById(max(1, len(starts)), "stretch").sortWithinPartitions("host", "path", "page_id", "lines")
     return ordered.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

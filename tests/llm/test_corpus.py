@@ -212,3 +212,12 @@ def test_page_text(spark):
 ])
 def test_names_of_wrappers_dont_drop_the_article(page, text):
     assert " ".join(x for x, _ in page_text.text_lines(page)) == text
+
+
+def test_shared_lines_go_from_articles_too(spark):
+    promo, quote = "<p>Read more in our letter</p>", "<p>A line that one neighbour quotes</p>"
+    page = "<h1>Lead {0}</h1><main><p>Own text of page {0}, long enough to be most of it</p>{1}" + promo + "</main>"
+    rows = [(i, f"http://h/{i}", page.format(i, quote if i in (3, 4) else "")) for i in range(8)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    own = "Lead {0} Own text of page {0}, long enough to be most of it"
+    assert got == {i: own.format(i) + (" A line that one neighbour quotes" if i in (3, 4) else "") for i in range(8)}
