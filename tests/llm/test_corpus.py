@@ -221,3 +221,16 @@ def test_shared_lines_go_from_articles_too(spark):
     got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     own = "Lead {0} Own text of page {0}, long enough to be most of it"
     assert got == {i: own.format(i) + (" A line that one neighbour quotes" if i in (3, 4) else "") for i in range(8)}
+
+
+def test_page_text_with_copies_on_any_number_of_partitions(spark):
+    page = "<div>Site of the town</div><p>Text {}</p><div>Call us at any time</div>"
+    rows = [(i, f"http://h/a/{i:03}", page.format(i // 7)) for i in range(60)] + [(99, "http://h/a/030", page.format(4))] * 9
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    try:
+        for n in (1, 5, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", str(n))
+            got = sorted((r.page_id, r.text) for r in page_text.extract_pages(df).collect())
+            assert got == sorted((i, "Text " + str(4 if i == 99 else i // 7)) for i, *_ in rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
