@@ -3,18 +3,19 @@
 Base rules look at one document: too few words, or too many words inside repeated
 eight-word windows, fail it. The cross-document rule finds boilerplate. Lines are
 normalised and hashed, the distinct documents that hold a line are counted for each
-host, and lines above the limit are taken off. A document of which little is left
-(it was mostly boilerplate) is rejected.
+host, and lines above the limit are taken out of the text. A document of which little is
+left (it was mostly boilerplate) is rejected.
 
-Copies of one text count as one document for the line counts, so a text that is merely
-copied often doesn't become boilerplate; removing copies is another operation's task.
+A text that is merely copied often doesn't become boilerplate: copies count as one
+document, and near copies are told by the lines around a common one. Removing copies is
+another operation's task.
 
 Everything is built from DataFrame functions. A text only crosses the network as hashes
 of its lines.
 
 Defined results: a null or empty text has no words and fails; a null host is a host of
-its own; rows that share a doc_id share the count of removed characters; further columns
-are ignored; an empty table gives an empty result.
+its own; rows that share a doc_id are judged each by its own
+text; further columns are ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import SPACES, whole_text, words
+from fleetlens.llm.text import SPACES, join_small, saved, whole_text, without, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -35,10 +36,12 @@ MIN_LINE_DOCS = 20
 MIN_LINE_SHARE = 0.01
 #: A document is depleted when boilerplate lines hold more than this share of its characters.
 MAX_REMOVED_SHARE = 0.7
+#: Different lines next to a boilerplate line, as a share of the texts that have it. Near copies of three lines reach a half.
+MIN_VARIED = 2 / 3
 
 
-def base_statistics(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
+def base_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Per row: row (its key), doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
 
     n_repeat_words counts the words inside eight-word windows that occur twice or more in
     the text. A window's hash combines those of its halves, so all windows take three passes;
@@ -47,7 +50,7 @@ def base_statistics(docs: DataFrame) -> DataFrame:
     text = whole_text()
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != ""), lambda x: F.xxhash64(x))
     symbols = F.when(text.rlike(f"[{SYMBOLS}]"), F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))).otherwise(0)
-    df = docs.select("doc_id", symbols.cast("long").alias("n_symbols"), lines.alias("lines"), words(text).alias("words"))
+    df = docs.select(_row(F.col("doc_id"), F.col(host), text).alias("row"), "doc_id", symbols.cast("long").alias("n_symbols"), lines.alias("lines"), words(text).alias("words"))
     df = df.withColumns({
         "n_words": F.size("words").cast("long"),
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
@@ -71,7 +74,7 @@ def base_statistics(docs: DataFrame) -> DataFrame:
                          lambda a, b: F.least(F.lit(WINDOW_WORDS), F.coalesce(b - a, F.lit(WINDOW_WORDS))))
     df = df.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda x, y: x + y), F.lit(0)).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"))
+    return df.select("row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"))
 
 
 def _by_hash(windows: Column) -> Column:
@@ -80,40 +83,85 @@ def _by_hash(windows: Column) -> Column:
     return F.sort_array(F.zip_with(windows, places, lambda h, p: F.struct(h.alias("hash"), p.alias("at"))))
 
 
+def _row(doc_id: Column, host: Column, text: Column) -> Column:
+    """A key that only equal rows share."""
+    return F.xxhash64(doc_id.isNull(), doc_id, host.isNull(), host, text)
+
+
+def _line(line: Column) -> Column:
+    """A hash of the line in lower case, without outer white space."""
+    return F.xxhash64(F.btrim(F.lower(line), F.lit(SPACES)))
+
+
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per non-empty line: doc_id, host, a hash of the document's text and of the normalised line, its length.
+    """One row per non-empty line: row (the document's key), host, copy (a hash of its text), the line's hash and place, and the lines next to it.
 
-    Normalising lowers case and drops outer white space.
+    chars counts the line's characters other than white space, as word_chars does.
     """
     text = whole_text()
-    plain = F.transform(F.split(F.lower(text), "\n"), lambda x: F.btrim(x, F.lit(SPACES)))
-    lines = F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
-    return docs.select("doc_id", F.col(host).alias("host"), F.xxhash64(text).alias("copy"), F.explode(lines).alias("x")).select(
-        "doc_id", "host", "copy", "x.line", "x.chars")
-
-
-def boilerplate_lines(lines: DataFrame, docs: DataFrame, host: str = "source", min_docs: int = MIN_LINE_DOCS,
-                      min_share: float = MIN_LINE_SHARE) -> DataFrame:
-    """Lines (host, line, n_docs) that stand in too many distinct documents of their host."""
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != ""),
+                        lambda x: F.struct(_line(x).alias("line"), F.length(without(x, SPACES)).alias("chars")))
+    df = docs.select(_row(F.col("doc_id"), F.col(host), text).alias("row"), F.col(host).alias("host"), F.xxhash64(text).alias("copy"), lines.alias("lines"))
+    placed = F.transform("lines", lambda x, i: F.struct(
+        x["line"].alias("line"), x["chars"].alias("chars"), i.alias("at"),
+        F.get("lines", i - 1)["line"].alias("before"), F.get("lines", i + 1)["line"].alias("after")))
+    return df.select("row", "host", "copy", F.explode(placed).alias("x")).select("row", "host", "copy", "x.*")
+
+
+def common_lines(lines: DataFrame, docs: DataFrame, host: str = "source", min_docs: int = MIN_LINE_DOCS,
+                 min_share: float = MIN_LINE_SHARE) -> DataFrame:
+    """Lines (host, line, n_docs, least) that stand in at least as many distinct texts of their host as the limits say."""
     sizes = docs.groupBy(F.col(host).alias("of")).agg(F.count("*").alias("host_docs"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    return counts.join(sizes, F.col("host").eqNullSafe(F.col("of"))).where(
-        F.col("n_docs") >= min_share * F.col("host_docs")).select("host", "line", "n_docs")
+    least = F.greatest(F.lit(float(min_docs)), min_share * F.col("host_docs")).alias("least")
+    return counts.join(sizes, F.col("host").eqNullSafe(F.col("of"))).select("host", "line", "n_docs", least).where("n_docs >= least")
 
 
-def quality_verdicts(docs: DataFrame, host: str = "source", min_docs: int = MIN_LINE_DOCS,
-                     min_share: float = MIN_LINE_SHARE, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
-    """The base statistics of every row, removed_chars (in boilerplate lines) and kept."""
-    lines = host_lines(docs, host)
-    key = F.xxhash64("host", "line").alias("key")
-    common = boilerplate_lines(lines, docs, host, min_docs, min_share).select(key).distinct()
-    removed = (lines.select("doc_id", "chars", key).join(common, "key", "left_semi")
-               .groupBy("doc_id").agg(F.sum("chars").alias("removed_chars")))
-    df = base_statistics(docs).join(removed, "doc_id", "left").withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0)))
+def boilerplate(docs: DataFrame, host: str = "source", min_docs: int = MIN_LINE_DOCS, min_share: float = MIN_LINE_SHARE) -> DataFrame:
+    """For each document with boilerplate: row, plate (the hashes of those lines) and removed_chars.
+
+    A common line is boilerplate when the lines on one side of it differ from text to text.
+    Near copies of a text have the same lines next to it, but for the few that were changed
+    there. The inner lines of a longer notice go with its outer ones, if about as many texts have them.
+    """
+    lines, key = host_lines(docs, host), F.xxhash64(F.col("host").isNull(), "host", "line").alias("key")
+    common = saved(common_lines(lines, docs, host, min_docs, min_share).select(key, "n_docs", "least"))
+    hits = saved(join_small(lines.select("row", "line", "chars", "at", "before", "after", key), common, "key"))
+    sides = hits.groupBy("key").agg(F.count_distinct("before").alias("b"), F.count_distinct("after").alias("a"),
+                                    F.first("n_docs").alias("n"), F.first("least").alias("least"))
+    varied = F.greatest("a", "b")
+    outer = saved(sides.select("key", ((varied >= F.col("least")) & (varied >= MIN_VARIED * F.col("n"))).alias("outer")))
+    hit = F.struct("at", "line", "chars", "n_docs", "outer")
+    rows = join_small(hits, outer, "key").groupBy("row").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+    # Common lines that follow each other have the same difference of place and rank.
+    rows = rows.where(F.exists("hits", lambda x: x["outer"])).withColumn("hits", F.transform("hits", lambda x, i: x.withField("run", x["at"] - i)))
+    ends = F.array_distinct(F.transform(F.filter("hits", lambda x: x["outer"]), lambda x: F.struct(x["run"].alias("run"), x["n_docs"].alias("n"))))
+    rows = rows.withColumn("ends", ends)
+    belongs = lambda x: F.exists("ends", lambda e: (e["run"] == x["run"]) & (2 * x["n_docs"] > e["n"]) & (x["n_docs"] < 2 * e["n"]))
+    plate = F.array_distinct(F.transform(F.filter("hits", lambda x: x["outer"] | belongs(x)), lambda x: x["line"]))
+    rows = rows.withColumn("plate", plate)
+    removed = F.aggregate(F.filter("hits", lambda x: F.array_contains("plate", x["line"])), F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    return saved(rows.select("row", "plate", removed.alias("removed_chars")))
+
+
+def _judged(docs: DataFrame, plates: DataFrame, host: str, max_removed: float) -> DataFrame:
+    df = base_statistics(docs, host).join(plates.select("row", "removed_chars"), "row", "left")
+    df = df.withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0).cast("long")))
     return df.withColumn("kept", ~F.col("base_failed") & (F.col("removed_chars") <= max_removed * F.col("word_chars")))
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns. A doc_id goes when one of its rows is rejected."""
-    rejected = quality_verdicts(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+def quality_verdicts(docs: DataFrame, host: str = "source", min_docs: int = MIN_LINE_DOCS,
+                     min_share: float = MIN_LINE_SHARE, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
+    """The base statistics of every row, removed_chars (in boilerplate lines) and kept."""
+    return _judged(docs, boilerplate(docs, host, min_docs, min_share), host, max_removed).drop("row")
+
+
+def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The documents that pass, with all their columns; their texts are without boilerplate lines."""
+    plates = boilerplate(docs, host)
+    rejected = _judged(docs, plates, host, MAX_REMOVED_SHARE).where(~F.col("kept")).select("row").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), _row(F.col("doc_id"), F.col(host), whole_text()).alias("row"))
+    rows = join_small(rows.join(rejected, "row", "left_anti"), plates.select("row", "plate"), "row", "left")
+    own = F.array_join(F.filter(F.split(F.col("doc.text"), "\n"), lambda x: ~F.array_contains("plate", _line(x))), "\n")
+    text = F.when(F.col("plate").isNull(), F.col("doc.text")).otherwise(own)
+    return rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -234,3 +234,13 @@ def test_page_text_with_copies_on_any_number_of_partitions(spark):
             assert got == sorted((i, "Text " + str(4 if i == 99 else i // 7)) for i, *_ in rows)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_boilerplate_lines_are_taken_out(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(30)]
+    notice = "Subscribe to our letter\n\nand read more\nevery week"
+    rows = [(i if i else None, f"{x}\n{notice}\nend {i}", "h", "clash") for i, x in enumerate(own)] + [(None, "too short", "h", "clash")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, row string")
+    got = quality_rules.keep_good(df)
+    assert got.columns == df.columns
+    assert {(r.doc_id, r.text) for r in got.collect()} == {(i if i else None, f"{x}\n\nend {i}") for i, x in enumerate(own)}
