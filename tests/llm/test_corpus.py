@@ -236,6 +236,13 @@ def test_page_text_with_copies_on_any_number_of_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_near_copies_are_no_boilerplate(spark):
+    lines = [" ".join(f"w{k}x{n}" for n in range(12)) for k in range(6)]
+    rows = [(i, "\n".join(f"changed to {i}" if k == i % 6 else x for k, x in enumerate(lines)), "h") for i in range(90)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(tuple(r) for r in quality_rules.keep_good(df).collect()) == rows
+
+
 def test_boilerplate_lines_are_taken_out(spark):
     own = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(30)]
     notice = "Subscribe to our letter\n\nand read more\nevery week"
