@@ -75,11 +75,12 @@ class NoticeFinder:
             packer = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False, write_dict_id=False)
             self.notices.append((name, packer, _WORD.findall(wording.lower()), set(telling.split()), len(wording)))
 
-    def match(self, text: str, start: int) -> tuple[str, int, int] | None:
-        """License, saved bytes and end of the notice that begins in the sentence at ``start``."""
+    def match(self, text: str, start: int, marker: int | None = None) -> tuple[str, int, int] | None:
+        """License, saved bytes and end of the notice that begins at ``start``, or anywhere from there on around a marker."""
         ranked, sizes = [], {}
         for k, (_, packer, _, _, length) in enumerate(self.notices):
-            block = text[start : start + length + length // 4 + 20]
+            reach = length + length // 4 + 20
+            block = text[start : start + reach] if marker is None else text[max(start, marker - reach) : marker + reach]
             data = block.encode("utf-8", "replace")
             if block not in sizes:
                 sizes[block] = len(self.plain.compress(data))
@@ -87,7 +88,7 @@ class NoticeFinder:
         ranked.sort(key=lambda x: (-x[0] / x[1], x[2]))
         best = None
         for saved, _, k, block in ranked[:LEADING]:
-            name, _, words, telling, _ = self.notices[k]
+            name, _, words, telling, length = self.notices[k]
             found = list(_WORD.finditer(block))
             lower = [m[0].lower() for m in found]
             runs = [r for r in SequenceMatcher(None, words, lower, autojunk=False).get_matching_blocks() if r.size]
@@ -95,9 +96,13 @@ class NoticeFinder:
             share = sum(r.size for r in runs) / len(words)
             if saved <= 0 or share < MIN_WORDING or not telling <= same:
                 continue
+            reach, last = length + length // 4 + 20, found[runs[-1].b + runs[-1].size - 1].end()
+            if last - found[runs[0].b].start() > reach:
+                continue
+            begin = start if marker is None else max(start, marker - reach)
             order = -found[runs[0].b].start(), share, len(words)  # the first notice of the block, then the closest wording
             if best is None or order > best[0]:
-                best = order, (name, saved, start + found[runs[-1].b + runs[-1].size - 1].end())
+                best = order, (name, saved, begin + last)
         return best and best[1]
 
     def scan(self, text: str) -> list[dict]:
@@ -107,7 +112,7 @@ class NoticeFinder:
             at = m.end()
             sentence = text.rfind(". ", 0, m.start())
             begin = max(text.rfind("\n", 0, m.start()) + 1, sentence + 2 if sentence >= 0 else 0, found[-1]["end"] if found else 0)
-            hit = self.match(text, begin) or self.match(text, m.start())
+            hit = self.match(text, begin) or self.match(text, m.start()) or self.match(text, begin, m.start())
             if hit:
                 name, saved, end = hit
                 found.append({"license": name, "start": begin, "end": end, "saved_bytes": saved})

@@ -251,3 +251,12 @@ def test_boilerplate_lines_are_taken_out(spark):
     got = quality_rules.keep_good(df)
     assert got.columns == df.columns
     assert {(r.doc_id, r.text) for r in got.collect()} == {(i if i else None, f"{x}\n\nend {i}") for i, x in enumerate(own)}
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    ("Copyright 2024 Example Media Group International Ltd, all rights reserved.", "LicenseRef-all-rights-reserved"),
+    ("The tools that come with this long and very detailed handbook for beginners are released under the MIT License.", "MIT"),
+    ("All of the people who came to the meeting of the town asked whether their rights reserved a seat", None),
+])
+def test_license_notices_late_in_a_sentence(text, name):
+    assert [x["license"] for x in license_scan.NoticeFinder().scan(text)] == ([name] if name else [])
