@@ -1,23 +1,25 @@
 """Delay model: training rows, repeatable split, input preparation, boosted trees, scoring.
 
-The input preparation is fitted with aggregates (no driver-side loops over rows)
-and expressed as one ``SQLTransformer``, so the saved ``PipelineModel`` is
-``SQLTransformer -> VectorAssembler -> GBTRegressionModel`` and scoring runs
-entirely in the JVM.
+The input preparation is fitted with aggregates and applied as column expressions. The trees
+come from ``boosting``; scoring runs them over Arrow batches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from urllib.parse import unquote
+import json
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import round_even
+from fleetlens.operators import boosting
+from fleetlens.operators.boosting import BoostingParams
+from fleetlens.plans.session import ship_package
 
 LABEL = "delay_at_stop_min"
 
@@ -42,28 +44,18 @@ CATEGORICAL_CANDIDATES = [
 
 MISSING_LEVEL = "missing"
 
+#: Bands in which the search for a median counts values at a time.
+MEDIAN_BANDS = 1024
+
 #: The most training rows in a partition, about.
 PARTITION_ROWS = 500_000
 
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """Boosted-tree settings: 300 rounds of depth 6 at rate 0.05, 0.8 row and column sampling.
-
-    The minimum child weight of 3 maps to at least 3 rows per leaf (squared
-    loss has unit weight per row). MLlib has no L1/L2 leaf penalty, so those two
-    settings are recorded but not applied.
-    """
+#: Bins of a numeric input, with about as many training rows in each.
+NUMERIC_BINS = 32
 
-    rounds: int = 300
-    max_depth: int = 6
-    learning_rate: float = 0.05
-    subsample: float = 0.8
-    colsample: float = 0.8
-    min_child_weight: int = 3
-    l1: float = 0.1
-    l2: float = 1.0
-    seed: int = 42
+#: Errors above this share of the labels' distances from their median pull a tree no harder than errors at it.
+REACH_SHARE = 0.9
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -87,68 +79,52 @@ def split_training_rows(rows: DataFrame, seed: int = 42, test_share: float = 0.2
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values for an even count) with bounded task memory.
-
-    An approximate-quantile pass brackets each median between two values whose
-    ranks are guaranteed to straddle it; a second pass counts the values below
-    the bracket and the occurrences of each distinct value inside it. Only those
-    (value, count) pairs reach the driver: their number is bounded by the sketch
-    accuracy, not by the data, and ties (a flag that is mostly 0) collapse to
-    one pair.
+    """Exact medians (mean of the two middle values for an even count); null without a finite value.
+
+    Every pass counts the values of each column in equal bands between two bounds and goes on with the band that
+    holds the middle, until a band has one distinct value. At most ``MEDIAN_BANDS`` rows a
+    column reach the driver in a pass, at any size of the data.
     """
+    values = {c: F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")) for c in cols}
     if not cols:
         return {}
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first().asDict()
+    first = df.agg(*[F.struct(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).alias(c)
+                     for c, v in values.items()]).first()
     out: dict[str, float | None] = {c: None for c in cols}
-    live = [c for c in cols if counts[c] > 0]
-    if not live:
-        return out
-    n_max = max(counts[c] for c in live)
-    accuracy = int(min(max(10_000, n_max // 20_000), 2_000_000))
-    delta = 3.0 / accuracy
-    probs = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
-    bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in live]).first()
-    below = df.agg(*[F.count_if(F.col(c).cast("double") < bounds[c][0]).alias(c) for c in live]).first().asDict()
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in live
-    ])
-    in_band = F.lit(False)
-    for c in live:
-        lo, hi = bounds[c]
-        in_band = in_band | ((F.col("p.feature") == c) & F.col("p.value").between(lo, hi))
-    band = (
-        df.select(F.explode(pairs).alias("p"))
-        .where(in_band)
-        .groupBy("p.feature", "p.value")
-        .count()
-        .collect()
-    )
-    by_feature: dict[str, list[tuple[float, int]]] = {c: [] for c in live}
-    for r in band:
-        by_feature[r["feature"]].append((r["value"], r["count"]))
-    for c in live:
-        n = counts[c]
-        ranks = [(n - 1) // 2, n // 2]
-        values = []
-        for k in ranks:
-            seen = below[c]
-            for v, cnt in sorted(by_feature[c]):
-                seen += cnt
-                if seen > k:
-                    values.append(v)
+    # Of each unsettled column: bounds, values below them, and the ranks of the two middle values.
+    search = {c: (first[c]["lo"], first[c]["hi"], 0, (first[c]["n"] - 1) // 2, first[c]["n"] // 2)
+              for c in cols if first[c]["n"]}
+    while search:
+        for c in [c for c, (lo, hi, *_) in search.items() if lo == hi]:
+            out[c] = search.pop(c)[0]
+        bands: dict[str, list] = {c: [] for c in search}
+        for row in _band_counts(df, {c: (values[c], lo, hi) for c, (lo, hi, *_) in search.items()}) if search else []:
+            bands[row["feature"]].append(row)
+        for c, found in bands.items():
+            found.sort(key=lambda band: band["lo"])
+            _, _, seen, low, high = search[c]
+            for number, band in enumerate(found):
+                if seen + band["n"] > high:
+                    search[c] = (band["lo"], band["hi"], seen, low, high)
+                    break
+                seen += band["n"]
+                if seen > low:  # the middle values are the last one of this band and the first one of the next
+                    out[c] = (band["hi"] + found[number + 1]["lo"]) / 2.0
+                    del search[c]
                     break
-        out[c] = (values[0] + values[1]) / 2.0
     return out
 
 
-def _safe_name(name: str) -> str:
-    """A model input's column name: dots and backticks mean something else in one, so they are percent-encoded."""
-    return name.replace("%", "%25").replace(".", "%2E").replace("`", "%60")
-
-
-def _num(x: float) -> str:
-    return f"CAST('{float(x)!r}' AS DOUBLE)"
+def _band_counts(df: DataFrame, search: dict[str, tuple[Column, float, float]]) -> list:
+    """Count, least and greatest value in each band of each column."""
+    places = []
+    for c, (value, lo, hi) in search.items():
+        half = 1.0 if hi - lo < float("inf") else 0.5  # very wide bounds overflow when subtracted
+        share = (value * half - lo * half) / (hi * half - lo * half)
+        band = F.least(F.floor(share * MEDIAN_BANDS), F.lit(MEDIAN_BANDS - 1))
+        places.append(F.when(value.between(lo, hi), F.struct(F.lit(c).alias("feature"), band.alias("band"), value.alias("value"))))
+    rows = df.select(F.explode(F.array_compact(F.array(*places))).alias("p")).select("p.*")
+    return rows.groupBy("feature", "band").agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
 
 
 @dataclass
@@ -164,23 +140,23 @@ class Preparation:
 
     @property
     def input_names(self) -> list[str]:
-        return [f"num__{f}" for f in self.kept_numeric] + [_safe_name(f"cat__{f}_{lvl}") for f, lvl, _, _ in self.levels]
-
-    def sql(self) -> str:
-        exprs = []
-        for f, _, med, mean, std in self.numeric:
-            if med is None:
-                continue
-            exprs.append(
-                f"(coalesce(cast(`{f}` as double), {_num(med)}) - {_num(mean)}) / {_num(std)} AS `num__{f}`"
-            )
-        for f, lvl, _, _ in self.levels:
-            q = lvl.replace("\\", "\\\\").replace("'", "\\'")
-            exprs.append(
-                f"CASE WHEN coalesce(cast(`{f}` as string), '{MISSING_LEVEL}') = '{q}' THEN 1.0D ELSE 0.0D END "
-                f"AS `{_safe_name(f'cat__{f}_{lvl}')}`"
-            )
-        return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__" if exprs else "SELECT * FROM __THIS__"
+        return [f"num__{f}" for f in self.kept_numeric] + [f"cat__{f}_{level}" for f, level, _, _ in self.levels]
+
+    @property
+    def levels_of(self) -> dict[str, list[str]]:
+        """The levels of each categorical input, in order."""
+        found: dict[str, list[str]] = {}
+        for feature, level, _, _ in self.levels:
+            found.setdefault(feature, []).append(level)
+        return found
+
+    def columns(self) -> list[Column]:
+        """The prepared inputs: numbers imputed and scaled, then for each category the 1-based place of its level, 0 if unknown."""
+        numbers = [(F.coalesce(F.col(f).cast("double"), F.lit(median)) - F.lit(mean)) / F.lit(std)
+                   for f, _, median, mean, std in self.numeric if median is not None]
+        places = [F.array_position(F.lit(levels), F.coalesce(F.col(f).cast("string"), F.lit(MISSING_LEVEL))).cast("double")
+                  for f, levels in self.levels_of.items()]
+        return numbers + places
 
 
 def fit_numeric(train: DataFrame) -> list[tuple[str, int, float | None, float | None, float | None]]:
@@ -218,8 +194,6 @@ def level_counts(train: DataFrame) -> DataFrame:
         ).alias("p")
     ).select("p.feature", "p.level")
     counts = long.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("rows"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("feature").orderBy(F.col("level").cast("binary"))
     return counts.select("feature", "level", (F.row_number().over(w) - 1).cast("int").alias("index"), "rows")
 
@@ -241,44 +215,122 @@ def levels_frame(spark, prep: Preparation) -> DataFrame:
     return spark.createDataFrame(prep.levels, "feature string, level string, index int, rows bigint")
 
 
-def fit_model(train: DataFrame, params: BoostingParams = BoostingParams()) -> tuple[PipelineModel, Preparation]:
-    """Fit the preparation on ``train`` and the boosted trees on the prepared rows."""
-    prep = fit_preparation(train)
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-        maxIter=params.rounds, maxDepth=params.max_depth, stepSize=params.learning_rate,
-        subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample),
-        minInstancesPerNode=params.min_child_weight, seed=params.seed, lossType="absolute",
-    )
-    pipeline = Pipeline(stages=[
-        SQLTransformer(statement=prep.sql()),
-        VectorAssembler(inputCols=prep.input_names, outputCol="features", handleInvalid="keep"),
-        gbt,
-    ])
-    # Tree learning makes a pass over the data per tree level; one partition per core keeps
-    # every pass fully parallel without extra tasks, as long as a partition fits into memory.
-    data = train.where(F.col(LABEL).isNotNull())
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    data = data.repartition(max(cores, data.count() // PARTITION_ROWS))
-    return pipeline.fit(data), prep
-
-
-def align_inputs(df: DataFrame, model: PipelineModel) -> DataFrame:
+@dataclass
+class DelayModel:
+    """A fitted model: input preparation, bounds of the numeric inputs' bins, starting value and trees."""
+
+    preparation: Preparation
+    bounds: list[list[float]]
+    start: float
+    trees: list[boosting.Tree]
+    params: BoostingParams
+
+    @property
+    def inputs(self) -> boosting.Inputs:
+        return _binned_inputs(self.preparation, self.bounds)
+
+    def to_json(self) -> str:
+        trees = [[part.tolist() for part in (t.feature, t.bin, t.gain, t.value)] for t in self.trees]
+        return json.dumps({"numeric": self.preparation.numeric, "levels": self.preparation.levels, "bounds": self.bounds,
+                           "start": self.start, "params": asdict(self.params), "trees": trees})
+
+    @classmethod
+    def from_json(cls, text: str) -> DelayModel:
+        has = json.loads(text)
+        trees = [boosting.Tree(np.array(f, np.int32), np.array(b, np.int32), np.array(g), np.array(v)) for f, b, g, v in has["trees"]]
+        preparation = Preparation([tuple(x) for x in has["numeric"]], [tuple(x) for x in has["levels"]])
+        return cls(preparation, has["bounds"], has["start"], trees, BoostingParams(**has["params"]))
+
+
+def save_model(spark: SparkSession, model: DelayModel, path: str) -> None:
+    """Writes the model as one line of JSON to a new folder."""
+    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.text(path)
+
+
+def load_model(spark: SparkSession, path: str) -> DelayModel:
+    return DelayModel.from_json(spark.read.text(path).first()["value"])
+
+
+def _binned_inputs(preparation: Preparation, bounds: list[list[float]]) -> boosting.Inputs:
+    levels = [len(names) + 1 for names in preparation.levels_of.values()]
+    return boosting.Inputs(np.array([len(b) + 1 for b in bounds] + levels), np.array([False] * len(bounds) + [True] * len(levels)))
+
+
+def _bins(columns: Iterable[pd.Series], bounds: list[list[float]], widest: int) -> np.ndarray:
+    """The bin of every value, one row for each input; a value equal to a bound lies below it."""
+    kind = np.min_scalar_type(widest)
+    return np.stack([(np.searchsorted(bounds[i], x) if i < len(bounds) else np.asarray(x)).astype(kind)
+                     for i, x in enumerate(columns)])
+
+
+def _training_blocks(train: DataFrame, number: int, preparation: Preparation, bounds: list[list[float]], start: float, parts: int):
+    """The training rows as blocks of bins."""
+    inputs = preparation.columns()
+    count = len(inputs)
+    widest = int(_binned_inputs(preparation, bounds).widths.max())
+
+    def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                bins = _bins((rows[f"i{i}"] for i in range(count)), bounds, widest)
+                yield pd.DataFrame({"bins": [bins.tobytes()], "kind": [bins.dtype.str], "label": [rows["label"].to_numpy().tobytes()],
+                                    "key": [rows["key"].to_numpy().tobytes()]})
+
+    def block(row) -> boosting.Block:
+        label = np.frombuffer(row["label"])
+        return boosting.Block(number, np.frombuffer(row["bins"], row["kind"]).reshape(count, -1), label,
+                              np.full(len(label), start), np.frombuffer(row["key"], np.uint64))
+
+    rows = train.select(*[c.alias(f"i{i}") for i, c in enumerate(inputs)], F.col(LABEL).cast("double").alias("label"),
+                        F.xxhash64(*train.columns).alias("key"))
+    return rows.repartition(parts).mapInPandas(binned, "bins binary, kind string, label binary, key binary").rdd.map(block)
+
+
+def fit_models(trains: list[DataFrame], params: BoostingParams = BoostingParams()) -> list[DelayModel]:
+    """One model for each set of labelled rows; all grow their trees together, in the same jobs."""
+    spark = trains[0].sparkSession
+    ship_package(spark)
+
+    def prepared(item: tuple[int, DataFrame]):
+        number, train = item
+        train = train.where(F.col(LABEL).isNotNull())
+        preparation = fit_preparation(train)
+        numbers = preparation.columns()[: len(preparation.kept_numeric)]
+        shares = [i / NUMERIC_BINS for i in range(1, NUMERIC_BINS)]
+        start = exact_medians(train, [LABEL])[LABEL] or 0.0
+        found = train.agg(F.count("*"), F.percentile_approx(F.abs(F.col(LABEL) - start), REACH_SHARE),
+                          *[F.percentile_approx(c, shares) for c in numbers]).first()
+        bounds = [sorted(set(b or [])) for b in found[2:]]
+        parts = max(-(-spark.sparkContext.defaultParallelism // len(trains)), found[0] // PARTITION_ROWS)
+        blocks = _training_blocks(train, number, preparation, bounds, start, parts)
+        return DelayModel(preparation, bounds, start, [], params), blocks, found[0], max(found[1] or 0.0, boosting.GRADIENT_UNIT)
+
+    with ThreadPoolExecutor(len(trains)) as pool:
+        models, blocks, counts, reach = zip(*pool.map(prepared, enumerate(trains)))
+    grown = boosting.boost(spark.sparkContext.union(list(blocks)), list(counts), [m.inputs for m in models], list(reach), params)
+    for model, trees in zip(models, grown):
+        model.trees = trees
+    return list(models)
+
+
+def align_inputs(df: DataFrame, model: DelayModel) -> DataFrame:
     """Add model inputs that the frame lacks as nulls of the right kind."""
-    needed = set()
-    stmt = model.stages[0].getStatement()
-    for c in NUMERIC_CANDIDATES + CATEGORICAL_CANDIDATES:
-        if f"`{c}`" in stmt and c not in df.columns:
-            needed.add(c)
-    return df.withColumns(
-        {c: F.lit(None).cast("string" if c in CATEGORICAL_CANDIDATES else "double") for c in sorted(needed)}
-    ) if needed else df
+    numbers = {f: "double" for f in model.preparation.kept_numeric}
+    needed = {f: kind for f, kind in (numbers | dict.fromkeys(model.preparation.levels_of, "string")).items() if f not in df.columns}
+    return df.withColumns({f: F.lit(None).cast(kind) for f, kind in needed.items()}) if needed else df
 
 
-def raw_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
+def raw_predictions(model: DelayModel, df: DataFrame) -> DataFrame:
     """Model output ``prediction`` appended to the (aligned) input rows."""
-    out = model.transform(align_inputs(df, model))
-    return out.drop("features", *[c for c in out.columns if c.startswith(("num__", "cat__"))])
+    ship_package(df.sparkSession)
+    inputs, bounds, start, trees = model.inputs, model.bounds, model.start, model.trees
+
+    def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            bins = _bins(columns, bounds, int(inputs.widths.max()))
+            yield pd.Series(start + sum(tree.value[tree.nodes_of(bins, inputs.by_level)] for tree in trees) + np.zeros(bins.shape[1]))
+
+    return align_inputs(df, model).withColumn("prediction", F.pandas_udf(predict, "double")(*model.preparation.columns()))
 
 
 def predicted_delay(prediction: Column) -> Column:
@@ -312,15 +364,24 @@ def verdict(train_mae: Column, test_mae: Column) -> Column:
     )
 
 
-def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
-    names = [unquote(c) for c in model.stages[1].getInputCols()]
-    imp = model.stages[-1].featureImportances.toArray()
-    return [(n, float(imp[i]) if i < len(imp) else 0.0) for i, n in enumerate(names)]
-
-
-def importance_frame(spark, model: PipelineModel) -> DataFrame:
-    from pyspark.sql import Window
-
+def feature_importance(model: DelayModel) -> list[tuple[str, float]]:
+    """What the cuts at each encoded input gained, as shares of all gains."""
+    numeric, levels = model.preparation.kept_numeric, list(model.preparation.levels_of.items())
+    gains = dict.fromkeys(model.preparation.input_names, 0.0)
+    for tree in model.trees:
+        for node in np.flatnonzero(tree.feature >= 0):
+            at = int(tree.feature[node])
+            if at < len(numeric):
+                name = f"num__{numeric[at]}"
+            else:
+                feature, names = levels[at - len(numeric)]
+                name = f"cat__{feature}_{names[tree.bin[node] - 1]}"
+            gains[name] += float(tree.gain[node])
+    total = sum(gains.values()) or 1.0
+    return [(name, gain / total) for name, gain in gains.items()]
+
+
+def importance_frame(spark, model: DelayModel) -> DataFrame:
     df = spark.createDataFrame(feature_importance(model), "feature string, importance double")
     total = F.sum("importance").over(Window.partitionBy())
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
@@ -330,11 +391,9 @@ def importance_frame(spark, model: PipelineModel) -> DataFrame:
     return ranked.select("feature", "importance", "share_pct", "rank", (F.col("rank") <= 5).alias("top5"))
 
 
-def model_description(spark, model: PipelineModel) -> DataFrame:
-    gbt = model.stages[-1]
+def model_description(spark, model: DelayModel) -> DataFrame:
     return spark.createDataFrame(
-        [(int(gbt.getNumTrees), int(gbt.getOrDefault("maxDepth")), float(gbt.getOrDefault("stepSize")), LABEL,
-          len(model.stages[1].getInputCols()))],
+        [(len(model.trees), model.params.max_depth, model.params.learning_rate, LABEL, len(model.preparation.input_names))],
         "n_trees int, max_depth int, learning_rate double, label string, n_inputs int",
     )
 

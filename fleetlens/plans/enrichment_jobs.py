@@ -126,21 +126,13 @@ def distance_to_next_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         "distance_to_next_stop"))
 
 
-def feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    fp = workspace.input_fingerprint(spark, data_dir, catalog.TABLE_ORDER[:4])
-    return workspace.dataset_area(spark, data_dir, f"features-{fp}")
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full feature table: enriched stop columns followed by every feature.
 
-
-def feature_table(spark: SparkSession, data_dir: str, reuse: bool = True, path: str | None = None) -> DataFrame:
-    """The full written feature table: enriched stop columns followed by every feature.
-
-    It is computed once and written as Parquet; with ``reuse`` a table already
-    written for the same inputs is read back instead of recomputing enrichment.
+    It is computed once for the same inputs, written as Parquet and read back from then on.
     """
-    path = path or feature_table_path(spark, data_dir)
-    if not (reuse and workspace.path_exists(spark, path + "/_SUCCESS")):
-        FT.add_features(enrich_stops(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    area = f"features-{workspace.input_fingerprint(spark, data_dir, catalog.TABLE_ORDER[:4])}"
+    return workspace.stored(spark, workspace.dataset_area(spark, data_dir, area), lambda: FT.add_features(enrich_stops(spark, data_dir)))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

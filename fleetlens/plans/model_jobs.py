@@ -1,16 +1,15 @@
 """Delay-model jobs: training set, split, preparation, training, validation, scoring and reports.
 
-The trained pipeline and its reports are written once per input folder under
+The trained model and its reports are written once per input folder under
 the workspace (see ``workspace``) and reused by every job that scores with it.
 """
 
 from __future__ import annotations
 
-import json
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import delay_model as M
@@ -57,33 +56,27 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_model(spark: SparkSession, data_dir: str, retrain: bool = False,
-                params: M.BoostingParams = M.BoostingParams()) -> PipelineModel:
-    """The trained delay pipeline for a data folder, trained and saved on first use.
+                params: M.BoostingParams = M.BoostingParams()) -> M.DelayModel:
+    """The trained delay model for a data folder, trained and saved on first use.
 
-    Training writes the pipeline, the per-split metrics (JSON) and the feature
-    importances (CSV) next to each other; later calls load the saved pipeline.
+    Training writes the metrics of both sides (JSON), the feature importances (CSV) and, last, the model
+    itself side by side in a new folder; later calls load the saved model.
     """
     area = model_area(spark, data_dir, params)
-    path = f"{area}/pipeline"
-    if not retrain and workspace.path_exists(spark, f"{area}/_DONE"):
-        return PipelineModel.load(path)
-    split = split_rows(spark, data_dir)
-    train = split.where(F.col("split") == "train").drop("split").persist()
-    model, _ = M.fit_model(train, params)
-    train.unpersist()
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    _metrics(spark, loaded, split).coalesce(1).write.mode("overwrite").json(f"{area}/metrics")
-    M.importance_frame(spark, loaded).coalesce(1).write.mode("overwrite").option("header", True).csv(
-        f"{area}/importance")
-    spark.createDataFrame([(json.dumps({"rounds": params.rounds}),)], "v string").write.mode("overwrite").text(
-        f"{area}/_DONE")
-    return loaded
-
-
-def _metrics(spark: SparkSession, model: PipelineModel, split: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
+    saved = None if retrain else workspace.complete_copy(spark, area, "model")
+    if saved is None:
+        saved = f"{area}/{uuid.uuid4().hex}"
+        split = split_rows(spark, data_dir)
+        train = split.where(F.col("split") == "train").drop("split").persist()
+        model = M.fit_models([train], params)[0]
+        train.unpersist()
+        _metrics(model, split).coalesce(1).write.json(f"{saved}/metrics")
+        M.importance_frame(spark, model).coalesce(1).write.option("header", True).csv(f"{saved}/importance")
+        M.save_model(spark, model, f"{saved}/model")
+    return M.load_model(spark, f"{saved}/model")
+
+
+def _metrics(model: M.DelayModel, split: DataFrame) -> DataFrame:
     scored = M.raw_predictions(model, split)
     m = M.regression_metrics(scored)
     both = Window.partitionBy()  # the two metric rows, train and test
@@ -95,7 +88,7 @@ def _metrics(spark: SparkSession, model: PipelineModel, split: DataFrame) -> Dat
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse) the delay model and report MAE, RMSE, R^2 and the verdict per split."""
     model = delay_model(spark, data_dir)
-    return _metrics(spark, model, split_rows(spark, data_dir))
+    return _metrics(model, split_rows(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +98,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree count, depth, learning rate, label and input count of the saved (and reloaded) model."""
-    delay_model(spark, data_dir)
-    reloaded = PipelineModel.load(f"{model_area(spark, data_dir)}/pipeline")
-    return M.model_description(spark, reloaded)
+    return M.model_description(spark, delay_model(spark, data_dir))
 
 
 def predict_features(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
@@ -138,20 +129,15 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5,
                    params: M.BoostingParams = M.BoostingParams()) -> DataFrame:
     """Five shuffled folds; preparation and model refitted on the other folds; MAE per fold.
 
-    Folds train concurrently (each fit is its own chain of Spark jobs).
+    The models of all folds grow together, in the same jobs.
     """
     workspace.workspace_root(spark)
     dealt = M.deal_folds(training_rows(spark, data_dir), k=folds, seed=SEED)
-
-    def one(k: int) -> float:
-        train = dealt.where(F.col("fold") != k).drop("fold")
-        test = dealt.where(F.col("fold") == k).drop("fold")
-        model, _ = M.fit_model(train, params)
-        scored = M.raw_predictions(model, test)
-        return float(scored.agg(F.avg(F.abs(F.col("prediction") - F.col(M.LABEL)))).first()[0])
-
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        maes = list(pool.map(one, range(folds)))
+    models = M.fit_models([dealt.where(F.col("fold") != k).drop("fold") for k in range(folds)], params)
+    scored = [M.raw_predictions(model, dealt.where(F.col("fold") == k)).select("fold", "prediction", M.LABEL)
+              for k, model in enumerate(models)]
+    errors = reduce(DataFrame.unionAll, scored).groupBy("fold").agg(F.avg(F.abs(F.col("prediction") - F.col(M.LABEL))).alias("mae"))
+    maes = [row["mae"] for row in errors.sort("fold").collect()]
     mean = sum(maes) / len(maes)
     std = (sum((m - mean) ** 2 for m in maes) / len(maes)) ** 0.5
     return spark.createDataFrame([(folds, maes, mean, std)],

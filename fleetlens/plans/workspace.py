@@ -44,7 +44,7 @@ def dataset_area(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 #: Part of every stored output's key. Raise it when typed tables, features or the model change for the same input.
-STORE_VERSION = 3
+STORE_VERSION = 4
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
@@ -74,14 +74,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def complete_copy(spark: SparkSession, folder: str, last: str = "") -> str | None:
+    """A subfolder whose output named ``last`` (or itself) was written to the end, if there is one."""
+    fs, path = _file_system(spark, folder)
+    copies = sorted(str(x.getPath()) for x in fs.listStatus(path)) if fs.exists(path) else []
+    return next((c for c in copies if path_exists(spark, "/".join(filter(None, [c, last, "_SUCCESS"])))), None)
+
+
 def stored(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table kept in ``folder``; made and written there when no complete copy exists.
 
     Each attempt writes a folder of its own, so an interrupted or concurrent one does no harm.
     """
-    fs, path = _file_system(spark, folder)
-    copies = sorted(str(x.getPath()) for x in fs.listStatus(path)) if fs.exists(path) else []
-    complete = next((c for c in copies if path_exists(spark, f"{c}/_SUCCESS")), None)
+    complete = complete_copy(spark, folder)
     if complete is None:
         complete = f"{folder}/{uuid.uuid4().hex}"
         make().write.parquet(complete)

@@ -8,9 +8,9 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from fleetlens.operators import boosting
 from fleetlens.operators import delay_model as M
 from fleetlens.plans import model_jobs
 
@@ -22,8 +22,8 @@ def fitted(spark, sf_small):
     split = model_jobs.split_rows(spark, sf_small).persist()
     train = split.where("split = 'train'").drop("split")
     test = split.where("split = 'test'").drop("split")
-    model, prep = M.fit_model(train, QUICK)
-    return split, train, test, model, prep
+    model = M.fit_models([train], QUICK)[0]
+    return split, train, test, model, model.preparation
 
 
 def test_split_is_repeatable_and_near_share(spark, sf_small):
@@ -44,13 +44,14 @@ def test_exact_median_matches_numpy(spark):
     assert M.exact_medians(df, ["x"])["x"] == float(np.median([v for v in vals if v is not None]))
 
 
-def test_fits_training_side_better_than_the_mean(fitted):
-    _, train, _, model, _ = fitted
+def test_predicts_both_sides_better_than_the_mean(fitted):
+    _, train, test, model, _ = fitted
     mean = train.agg(F.avg(M.LABEL)).first()[0]
-    scored = M.raw_predictions(model, train)
-    mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col(M.LABEL)))).first()[0]
-    base = train.agg(F.avg(F.abs(F.lit(mean) - F.col(M.LABEL)))).first()[0]
-    assert mae < base
+    for side in (train, test):
+        scored = M.raw_predictions(model, side)
+        mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col(M.LABEL)))).first()[0]
+        base = side.agg(F.avg(F.abs(F.lit(mean) - F.col(M.LABEL)))).first()[0]
+        assert mae < base
 
 
 def test_metrics_laws(spark, fitted):
@@ -63,15 +64,15 @@ def test_metrics_laws(spark, fitted):
 def test_save_load_and_unseen_levels(spark, fitted, scratch):
     _, _, test, model, prep = fitted
     path = os.path.join(scratch, "model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    M.save_model(spark, model, path)
+    loaded = M.load_model(spark, path)
     a = sorted(r["prediction"] for r in M.raw_predictions(model, test).collect())
     b = sorted(r["prediction"] for r in M.raw_predictions(loaded, test).collect())
     assert a == b
     odd = test.limit(3).withColumn("road_type", F.lit("hovercraft")).drop("weather_condition")
     assert M.raw_predictions(loaded, odd).where(F.col("prediction").isNull()).count() == 0
     assert len(prep.input_names) == len(set(prep.input_names))
-    assert loaded.stages[1].getInputCols() == prep.input_names
+    assert loaded.preparation.input_names == prep.input_names
 
 
 def test_deal_folds_sizes(spark, sf_small):
@@ -101,7 +102,55 @@ def test_exact_medians_with_ties_and_even_counts(spark):
 def test_levels_may_hold_dots_and_backticks(spark, fitted):
     _, train, _, _, _ = fitted
     odd = train.withColumn("road_type", F.when(F.col("road_type") == "urban", "n.a.").when(F.col("road_type") == "rural", "a`b%2E").otherwise("x"))
-    model, prep = M.fit_model(odd, M.BoostingParams(rounds=1, max_depth=2))
+    model = M.fit_models([odd], M.BoostingParams(rounds=1, max_depth=2))[0]
+    prep = model.preparation
     names = [name for name, _ in M.feature_importance(model)]
     assert {"cat__road_type_n.a.", "cat__road_type_a`b%2E", "cat__road_type_x"} <= set(names) and len(names) == len(prep.input_names)
     assert M.raw_predictions(model, odd).where("prediction is null").isEmpty()
+
+
+def test_medians_of_odd_columns(spark):
+    rows = [(1e308, 5.0, None, float("nan"), 1.0), (-1e308, 5.0, None, 2.0, 2.0), (3.0, 5.0, None, 1.0, 1e300), (4.0, 5.0, None, 3.0, 1e-300)]
+    df = spark.createDataFrame(rows, "wide double, same double, none double, nan double, far double")
+    assert M.exact_medians(df, df.columns) == {"wide": 3.5, "same": 5.0, "none": None, "nan": 2.0, "far": 1.5}
+    assert M.exact_medians(df.limit(0), ["wide"]) == {"wide": None}
+
+
+def _blocks(spark, bins, label, parts):
+    key = np.arange(len(label), dtype=np.uint64)
+    pieces = [boosting.Block(0, bins[:, rows], label[rows], np.zeros(len(rows)), key[rows])
+              for rows in np.array_split(np.random.default_rng(parts).permutation(len(label)), parts)]
+    return spark.sparkContext.parallelize(pieces, parts)
+
+
+def test_leaf_penalties_of_a_single_cut(spark):
+    inputs = boosting.Inputs(np.array([2]), np.array([False]))
+    bins, label = np.array([[0, 0, 0, 1, 1]], np.uint8), np.array([1.0, 2.0, 3.0, -4.0, -4.0])
+    params = boosting.BoostingParams(rounds=1, max_depth=1, learning_rate=1.0, subsample=1.0, colsample=1.0,
+                                     min_child_weight=2, l1=0.5, l2=1.0)
+    tree = boosting.boost(_blocks(spark, bins, label, 2), [5], [inputs], [100.0], params)[0][0]
+    assert (tree.feature[0], tree.bin[0]) == (0, 0)
+    # Sums of 6 over three rows and of -8 over two: each shrinks by 0.5 and is spread over one row more.
+    assert tree.value[1:3].tolist() == [5.5 / 4, -7.5 / 3]
+    # An error beyond the reach pulls no harder than one at it.
+    tree = boosting.boost(_blocks(spark, bins, label, 2), [5], [inputs], [2.0], params)[0][0]
+    assert tree.value[1:3].tolist() == [4.5 / 4, -3.5 / 3]
+
+
+def test_trees_do_not_depend_on_partitions_or_on_where_they_grow(spark):
+    rng = np.random.default_rng(1)
+    inputs = boosting.Inputs(np.array([16, 16, 4]), np.array([False, False, True]))
+    bins = np.stack([rng.integers(0, width, 3000) for width in inputs.widths]).astype(np.uint8)
+    label = bins[0] * 0.3 + (bins[2] == 2) * 5.0 + rng.normal(size=3000)
+    params = boosting.BoostingParams(rounds=3, max_depth=4)
+    grown = [boosting.boost(_blocks(spark, bins, label, parts), [3000], [inputs], [3.0], params, in_task_rows)[0]
+             for parts, in_task_rows in ((1, 10_000), (5, 10_000), (3, 700), (4, 0))]
+    for other in grown[1:]:
+        for a, b in zip(grown[0], other):
+            assert all((x == y).all() for x, y in zip((a.feature, a.bin, a.value), (b.feature, b.bin, b.value)))
+
+
+def test_cross_validation_laws(spark, sf_small):
+    row = model_jobs.cross_validate(spark, sf_small, params=M.BoostingParams(rounds=5)).first()
+    assert row["folds"] == 5 == len(row["fold_mae"])
+    assert row["mae_mean"] == pytest.approx(np.mean(row["fold_mae"])) and row["mae_std"] == pytest.approx(np.std(row["fold_mae"]))
