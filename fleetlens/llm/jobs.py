@@ -1,13 +1,13 @@
-"""The corpus operations over the tables of a data folder: ``documents`` and ``pages``."""
+"""The corpus operations over the tables of a data folder: ``documents``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import exact_dedup, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules
+from fleetlens.llm import exact_dedup, fill_in_middle, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules
 from fleetlens.llm import repeated_passages as passages
-from fleetlens.llm import sharding, source_mixing
+from fleetlens.llm import sharding, source_mixing, vector_codes
 from fleetlens.llm.text import read_table
 
 
@@ -65,3 +65,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages of earlier ones."""
     return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    made = fill_in_middle.rearranged_texts(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short code of every embedding, how far it is off, and the codebooks' digest."""
+    vectors = vector_codes.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    books = vector_codes.learn_codebooks(vectors)
+    coded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, books))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return coded.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
