@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import exact_dedup, fill_in_middle, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules
+from fleetlens.llm import exact_dedup, fill_in_middle, language_id, license_scan, near_dedup, page_text, personal_data, piece_tokens
 from fleetlens.llm import repeated_passages as passages
-from fleetlens.llm import sharding, source_mixing, vector_codes
+from fleetlens.llm import quality_rules, sharding, source_mixing, vector_codes
 from fleetlens.llm.text import read_table
 
 
@@ -82,3 +82,15 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, books))
     digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
     return coded.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_tagger(personal_data.sample_texts(docs)))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("found"), 256).alias("base_sha256"), listed("spans").alias("spans"))
