@@ -100,7 +100,7 @@ def test_messages_find_the_exact_marginals_of_a_chain():
 
 
 def test_table(spark, tagger):
-    texts = [None, "", "plain words", "mail a@b.example now", "é 中 a@b.example, 10.0.0.1", "x" * 200_000 + " 10.0.0.1"]
+    texts = [None, "", "plain words", "mail a@b.example now", "é 中 a@b.example, 10.0.0.1", "long text " * 50_000 + "10.0.0.1"]
     rows = [*enumerate(texts), (4, texts[4]), (None, texts[3])]
     docs = spark.createDataFrame([(*r, "clash", 1, 2) for r in rows], "doc_id long, text string, spans string, found int, kind int").repartition(3)
     for field in (tagger, None):
