@@ -1,5 +1,6 @@
 """Personal data in texts. All addresses and numbers are made up for these tests."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -8,6 +9,7 @@ import time
 import numpy as np
 import pytest
 
+from fleetlens.llm import jobs
 from fleetlens.llm import personal_data as pii
 
 PATTERNS = {
@@ -111,3 +113,15 @@ def test_table(spark, tagger):
     assert pii.find_personal_data(docs.limit(0), tagger).count() == 0
     assert pii.sample_texts(docs.limit(0)) == [] and pii.learn_tagger([]) is None
     assert len(pii.sample_texts(docs)) == 4
+
+
+def test_documents(spark, sf_small):
+    texts = {r.doc_id: r.text for r in jobs.read_table(spark, sf_small, "documents").collect()}
+    got = jobs.document_personal_data(spark, sf_small).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    for r in got:
+        known = by_hand(texts[r.doc_id] or "")
+        assert [r[f"n_{kind}"] for kind in PATTERNS] == [sum(k == kind for *_, k in known) for kind in PATTERNS]
+        listed = [f"{kind}:{start}:{end}" for start, end, kind in known]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(","))
