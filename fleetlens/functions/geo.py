@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,10 +31,5 @@ def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def chord_for_km(km: float) -> float:
-    """Chord length on the unit sphere for a great-circle distance in km."""
-    return 2.0 * math.sin(km / EARTH_RADIUS_KM / 2.0)
-
-
 def valid_position(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)

@@ -1,35 +1,35 @@
 """Stop enrichment: route attributes, nearest weather reading, nearest traffic reading.
 
-The two nearest-neighbour joins are range joins in space (and time). A direct
-range join is a nested loop, so both give the join equality keys instead:
-
-* weather: points become unit vectors on the sphere, bucketed into cubes whose
-  side is twice the chord of the search radius, and time is bucketed into
-  windows of twice the time tolerance. Each reading is copied to the 2 cells per
-  axis and 2 time buckets that a qualifying stop can fall in (16 copies); a stop
-  carries exactly one key, so it meets each reading at most once. Working on the
-  unit sphere needs no special case at the poles or at longitude +/-180.
-* traffic: the same idea on a flat grid of (lat, lon) in radians, with weekday
-  and hour as further keys; readings at one position and slot are first reduced
-  to the one with the smallest id (a busy segment reports thousands of times at
-  one position), so the join carries positions, not raw readings.
-
-Both joins search once per distinct stop key (position and time), carry only
-ids through the candidate join, take the minimum ``(distance, id)`` per key and
-join the winner's columns back. Candidate joins are inner equi-joins, so
-adaptive execution can split skewed cells (a dense service area) on its own.
+The two nearest-reading joins are range joins in space (and time). A direct range join is a
+nested loop, so both give the join equality keys instead. Readings lie in the cells of a grid, and a stop looks into
+the cells, at most two along each axis, that its search radius can reach:
+
+* weather: points are unit vectors on the sphere, cut into cubes, and times lie in buckets of
+  twice the time tolerance. Working on the sphere needs no special case at the poles or at longitude +/-180.
+* traffic: a flat grid of (lat, lon) in radians, with weekday and hour as further keys; readings at one
+  position and slot are first reduced to the one with the smallest id (a busy segment reports
+  thousands of times at one position), so the join carries positions, not raw readings.
+
+Where readings are dense, cells are halved until they hold few, and stops there search a radius halved as often. A
+stop that finds nothing goes on to cells twice as wide. So the pairs to compare grow with the
+number of stops, not with the density of readings.
+
+Both joins search once per distinct stop key (position and time), carry only ids through the
+candidate join, take the minimum ``(distance, id)`` per key and join the winner's columns back.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import chord_for_km, haversine_km, planar_km, unit_vector, valid_position, EARTH_RADIUS_KM
+from fleetlens.functions.geo import haversine_km, planar_km, unit_vector, valid_position, EARTH_RADIUS_KM
 from fleetlens.functions.partitions import shuffle_partitions
 from fleetlens.functions.timeparts import epoch_micros, weekday_monday0
+from fleetlens.plans.workspace import saved
 
 # Route attributes a stop may use as inputs; outcome columns (durations, delays,
 # rates, factors) stay out so the delay label cannot leak.
@@ -52,12 +52,6 @@ TRAFFIC_COLUMNS = [
 WEATHER_RADIUS_KM = 50.0
 WEATHER_WINDOW_HOURS = 2
 TRAFFIC_RADIUS_KM = 30.0
-# Smaller radii searched first; a stop settled within one of them skips the wider grids.
-# None by default: with readings as sparse as a few per cell and time bucket, one grid
-# is cheapest. Where readings are dense (many per 100 km and 4 h), pass e.g. (10.0,).
-WEATHER_INNER_RADII_KM: tuple[float, ...] = ()
-TRAFFIC_INNER_RADII_KM: tuple[float, ...] = ()
-
 _WEATHER_KEY = ["latitude", "longitude", "planned_arrival"]
 _TRAFFIC_KEY = ["latitude", "longitude", "_weekday", "_hour"]
 
@@ -75,140 +69,158 @@ def join_route_meta(stops: DataFrame, routes: DataFrame) -> DataFrame:
     return stops.join(meta.select("route_id", *renamed), on="route_id", how="left")
 
 
-# ---------------------------------------------------------------- weather
+# ---------------------------------------------------------------- nearest readings
 
 
-# Search keys per task above which a grid cell is split across several tasks.
+#: Search keys per task above which a grid cell is split across several tasks.
 HOT_CELL_KEYS = 200_000
 
+#: The most hot cells that are sent to every task.
+BROADCAST_CELLS = 10_000
+
+#: A cell with more readings is halved along every axis, at most HALVINGS times.
+DENSE_CELL_READINGS = 32
+HALVINGS = 8
+
+
+@dataclass(frozen=True)
+class Search:
+    """How to look for the nearest reading of a key within ``radius_km``.
+
+    ``key`` and ``reading`` give a point's place on each axis, in units in which no two points within a distance of
+    ``unit_km`` lie more than 1 apart. ``equal`` names columns that must agree; for those in ``near``, a
+    key looks at several values. Only pairs that satisfy ``fits`` count.
+    """
+
+    key_columns: list[str]
+    reading_id: str
+    key: list[Column]
+    reading: list[Column]
+    unit_km: float
+    radius_km: float
+    distance_km: Column
+    equal: list[str]
+    near: dict[str, Column] = field(default_factory=dict)
+    fits: Column | None = None
+
+    @property
+    def cells(self) -> list[str]:
+        return [f"_c{i}" for i in range(len(self.key))]
+
+    def cells_of(self, points: list[Column], shift: int = 0) -> dict[str, Column]:
+        """The cell of each point, or of one as far away as a search reaches; cells are twice that long, and halved ``_halved`` times."""
+        places = [x * F.pow(F.lit(2.0), "_halved") / (2 * 1.001 * self.radius_km / self.unit_km) + shift / 2 for x in points]
+        return {name: F.floor(x) for name, x in zip(self.cells, places)}
+
+
+def _dense_cells(readings: DataFrame, search: Search) -> DataFrame:
+    """Cells to halve, with the number of halvings (``_halved``) that made them."""
+    finest = readings.withColumn("_halved", F.lit(HALVINGS - 1)).withColumns(search.cells_of(search.reading))
+    finest = finest.groupBy(*search.equal, *search.cells).count()
+    levels = finest.withColumn("_halved", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS - 1))))
+    wider = {c: F.expr(f"shiftright({c}, {HALVINGS - 1} - _halved)") for c in search.cells}
+    counts = levels.withColumns(wider).groupBy("_halved", *search.equal, *search.cells).agg(F.sum("count").alias("_n"))
+    return counts.where(F.col("_n") > DENSE_CELL_READINGS).drop("_n")
+
+
+def nearest_readings(keys: DataFrame, readings: DataFrame, search: Search) -> DataFrame:
+    """Id and ``distance_km`` of the nearest reading of each key that has one; of equally near ones, the smallest id.
+
+    A key starts in the smallest cell around it whose parent is dense. All readings within the cell's reach are seen
+    there, so the nearest of them is the nearest of all; a key without any goes on to wider cells.
+    """
+    dense = saved(_dense_cells(readings, search))
+    deepest = dense.agg(F.max("_halved")).first()[0]
+    if deepest is None:
+        waiting = keys.withColumn("_halved", F.lit(0))
+        return _search_cells(waiting, waiting.count(), readings.withColumn("_halved", F.lit(0)), search)
+    around = keys.withColumn("_halved", F.explode(F.sequence(F.lit(0), F.lit(deepest)))).withColumns(search.cells_of(search.key))
+    starts = around.join(dense, ["_halved", *search.equal, *search.cells]).groupBy(*search.key_columns).agg((F.max("_halved") + 1).alias("_halved"))
+    waiting = keys.join(starts, search.key_columns, "left").withColumn("_halved", F.coalesce("_halved", F.lit(0)))
+    waiting = saved(waiting.repartition(shuffle_partitions(keys.sparkSession), *search.key_columns))
+    readings = readings.withColumn("_halved", F.explode(F.sequence(F.lit(0), F.lit(deepest + 1))))
+    found, wider = [], 1
+    while (count := waiting.count()) or not found:
+        found.append(saved(_search_cells(waiting, count, readings, search)))
+        left = waiting.where("_halved > 0").join(found[-1], search.key_columns, "left_anti")
+        waiting = saved(left.withColumn("_halved", F.greatest(F.col("_halved") - wider, F.lit(0))))
+        wider *= 2
+    return reduce(DataFrame.unionByName, found)
+
 
-def _candidate_join(keys: DataFrame, copies: DataFrame, cells: list[str],
-                    hot_cell_keys: int | None = None) -> DataFrame:
-    """Inner equi-join of search keys and reading copies on grid cells, with hot cells salted.
+def _search_cells(keys: DataFrame, count: int, readings: DataFrame, search: Search) -> DataFrame:
+    """The nearest reading within the reach of each key's cells. There are ``count`` keys."""
+    places = keys
+    for name, values in search.near.items():
+        places = places.withColumn(name, F.explode(F.array_distinct(values)))
+    low, high = search.cells_of(search.key, -1), search.cells_of(search.key, 1)
+    for name in search.cells:
+        places = places.withColumn(name, F.explode(F.array_distinct(F.array(low[name], high[name]))))
+    pairs = _candidate_join(places, readings.withColumns(search.cells_of(search.reading)), ["_halved", *search.equal, *search.cells], count)
+    pairs = pairs if search.fits is None else pairs.where(search.fits)
+    near = pairs.select(*search.key_columns, "_halved", search.reading_id, search.distance_km.alias("distance_km"))
+    best = near.where(F.col("distance_km") <= search.radius_km * F.pow(F.lit(0.5), "_halved")).groupBy(*search.key_columns).agg(
+        F.min(F.struct("distance_km", search.reading_id)).alias("_best"))
+    return best.select(*search.key_columns, f"_best.{search.reading_id}", "_best.distance_km")
 
-    A dense area can put a large share of all stops into one cell. Cells
-    holding more than ``hot_cell_keys`` keys are split: their keys are spread
-    over ``ceil(count / hot_cell_keys)`` salts and the cell's reading copies
-    are repeated once per salt, so no task gets more than about
-    ``hot_cell_keys`` keys of one cell. The hot-cell table has at most
-    (keys / ``hot_cell_keys``) rows, which bounds what is broadcast.
+
+def _candidate_join(keys: DataFrame, readings: DataFrame, cells: list[str], most: int) -> DataFrame:
+    """Inner equi-join of search keys and readings on grid cells, with hot cells salted.
+
+    A dense area can put a large share of all stops into one cell. The keys of a cell that holds more than
+    ``HOT_CELL_KEYS`` are spread over several salts and the cell's readings are repeated for each
+    one, so no task gets more than about ``HOT_CELL_KEYS`` keys of one cell. ``most`` bounds the keys in any cell.
 
     Keys are then hash-partitioned by cell and salt into the session's shuffle
     partition count: the join is light in bytes but heavy in CPU (a distance
     per candidate pair), and a fixed count keeps adaptive execution from
     packing it into one or two tasks because the inputs look small.
     """
-    spark = keys.sparkSession
-    hot_cell_keys = hot_cell_keys or HOT_CELL_KEYS
-    hot = (
-        keys.groupBy(*cells).count()
-        .where(F.col("count") > hot_cell_keys)
-        .select(*cells, F.ceil(F.col("count") / hot_cell_keys).cast("int").alias("_salts"))
-    )
-    hot = F.broadcast(hot)
-    salted_keys = keys.join(hot, on=cells, how="left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in keys.columns]), F.col("_salts")).cast("int"))
-    ).drop("_salts")
-    salted_copies = copies.join(hot, on=cells, how="left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    ).drop("_salts")
-    n = shuffle_partitions(spark)
-    on = [*cells, "_salt"]
-    return salted_keys.repartition(n, *on).join(salted_copies, on=on, how="inner")
-
-
-def _cell_pair(v: Column, side: float) -> Column:
-    """The two grid cells that a point within side/2 of ``v`` can fall in."""
-    return F.array(F.floor((v - side / 2) / side), F.floor((v + side / 2) / side))
-
-
-def _weather_level(keys: DataFrame, readings: DataFrame, radius_km: float, window_us: int) -> DataFrame:
-    """Nearest reading within ``radius_km`` and the time window for each key, via grid equi-join.
-
-    Cells are cubes of side twice the chord of ``radius_km`` on the unit sphere
-    and time buckets span twice the window; each reading is copied to the 2
-    cells per axis and 2 buckets a qualifying key can fall in, so every reading
-    within the radius and window meets the key exactly once.
-    """
-    side = 2.0 * chord_for_km(radius_km) * 1.001
-    bucket_us = 2 * window_us
-    sx, sy, sz = unit_vector(F.col("latitude"), F.col("longitude"))
-    k = keys.select(
-        *_WEATHER_KEY,
-        F.floor(sx / side).alias("_cx"),
-        F.floor(sy / side).alias("_cy"),
-        F.floor(sz / side).alias("_cz"),
-        F.floor(epoch_micros(F.col("planned_arrival")) / bucket_us).alias("_cb"),
-    )
-    rx, ry, rz = unit_vector(F.col("_rlat"), F.col("_rlon"))
-    rus = F.col("_rus")
-    copies = (
-        readings.select("*", F.explode(_cell_pair(rx, side)).alias("_cx"))
-        .select("*", F.explode(_cell_pair(ry, side)).alias("_cy"))
-        .select("*", F.explode(_cell_pair(rz, side)).alias("_cz"))
-        .select(
-            "*",
-            F.explode(
-                F.array(F.floor((rus - window_us) / bucket_us), F.floor((rus + window_us) / bucket_us))
-            ).alias("_cb"),
-        )
-    )
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_rlat"), F.col("_rlon"))
-    dt = F.abs(epoch_micros(F.col("planned_arrival")) - rus)
-    cells = ["_cx", "_cy", "_cz", "_cb"]
-    return (
-        _candidate_join(k, copies, cells)
-        .select(*_WEATHER_KEY, "obs_id", dist.alias("_d"), dt.alias("_dt"))
-        .where((F.col("_dt") <= window_us) & (F.col("_d") <= radius_km))
-        .groupBy(*_WEATHER_KEY)
-        .agg(F.min(F.struct(F.col("_d").alias("distance_km"), F.col("obs_id"))).alias("_m"))
-        .select(*_WEATHER_KEY, "_m.obs_id", "_m.distance_km")
-    )
+    hot = keys.groupBy(*cells).count().where(F.col("count") > HOT_CELL_KEYS)
+    hot = hot.select(*cells, F.ceil(F.col("count") / HOT_CELL_KEYS).cast("int").alias("_salts"))
+    number = hot.limit(BROADCAST_CELLS + 1).count() if most > HOT_CELL_KEYS else 0
+    if number:
+        hot = F.broadcast(hot) if number <= BROADCAST_CELLS else hot
+        salt = F.pmod(F.xxhash64(*keys.columns), F.coalesce("_salts", F.lit(1))).cast("int")
+        keys = keys.join(hot, cells, "left").withColumn("_salt", salt).drop("_salts")
+        salts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        readings = readings.join(hot, cells, "left").withColumn("_salt", salts).drop("_salts")
+        cells = [*cells, "_salt"]
+    return keys.repartition(shuffle_partitions(keys.sparkSession), *cells).join(readings, cells)
 
 
-def weather_matches(
-    stops: DataFrame,
-    weather: DataFrame,
-    radius_km: float = WEATHER_RADIUS_KM,
-    window_hours: int = WEATHER_WINDOW_HOURS,
-    inner_radii_km: tuple[float, ...] = WEATHER_INNER_RADII_KM,
-) -> DataFrame:
+# ---------------------------------------------------------------- weather
+
+
+def weather_matches(stops: DataFrame, weather: DataFrame, radius_km: float = WEATHER_RADIUS_KM,
+                    window_hours: int = WEATHER_WINDOW_HOURS) -> DataFrame:
     """Nearest reading per distinct (latitude, longitude, planned_arrival) of the stops.
 
     Candidates have a timestamp within +/- ``window_hours`` (inclusive) and a
     haversine distance of at most ``radius_km``; the nearest wins, ties go to the
     smallest ``obs_id``. Closeness in time does not rank. Returns the key,
     ``obs_id``, ``distance_km`` and the 14 ``w_`` columns.
-
-    The search runs from small radii to the full radius: a key whose nearest
-    reading lies within a smaller radius r is settled there (every reading within
-    r is seen at that level, so nothing nearer can exist), and only unsettled
-    keys go on to the wider, denser grid. In a busy area almost every stop
-    settles in the first, fine level, which keeps the number of candidate pairs
-    from growing with the density of readings.
     """
-    window_us = window_hours * 3600 * 1_000_000
+    window = window_hours * 3600 * 1_000_000
+    at, read_at = epoch_micros(F.col("planned_arrival")), F.col("_read_at")
+    search = Search(
+        key_columns=_WEATHER_KEY, reading_id="obs_id", equal=["_bucket"],
+        key=list(unit_vector(F.col("latitude"), F.col("longitude"))), reading=list(unit_vector(F.col("_lat"), F.col("_lon"))),
+        unit_km=EARTH_RADIUS_KM, radius_km=radius_km,
+        distance_km=haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")),
+        near={"_bucket": F.array(*[F.floor((at + shift) / (2 * window)) for shift in (-window, window)])},
+        fits=F.abs(at - read_at) <= window,
+    )
     keys = (
         stops.select(*_WEATHER_KEY)
         .where(F.col("planned_arrival").isNotNull() & valid_position(F.col("latitude"), F.col("longitude")))
-        .distinct()
+        .distinct().withColumn("_bucket", F.floor(at / (2 * window)))
     )
-    readings = weather.where(
-        F.col("timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select(
-        "obs_id",
-        F.col("latitude").alias("_rlat"),
-        F.col("longitude").alias("_rlon"),
-        epoch_micros(F.col("timestamp")).alias("_rus"),
-    ).distinct()
-
-    levels = [r for r in inner_radii_km if r < radius_km] + [radius_km]
-    best = _multilevel(keys, _WEATHER_KEY, levels, lambda k, r: _weather_level(k, readings, r, window_us))
-    values = weather.select(
-        "obs_id", *[F.col(c).alias(f"w_{c}") for c in WEATHER_COLUMNS]
-    ).dropDuplicates(["obs_id"])
-    return best.join(values, on="obs_id", how="left")
+    readings = weather.where("timestamp is not null and latitude is not null and longitude is not null").select(
+        "obs_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), epoch_micros(F.col("timestamp")).alias("_read_at"),
+    ).distinct().withColumn("_bucket", F.floor(read_at / (2 * window)))
+    values = weather.select("obs_id", *[F.col(c).alias(f"w_{c}") for c in WEATHER_COLUMNS]).dropDuplicates(["obs_id"])
+    return nearest_readings(keys, readings, search).join(values, on="obs_id", how="left")
 
 
 def join_nearest_weather(stops: DataFrame, weather: DataFrame, **kw) -> DataFrame:
@@ -226,45 +238,10 @@ def _stop_slot(stops: DataFrame) -> DataFrame:
     )
 
 
-def _traffic_level(keys: DataFrame, positions: DataFrame, group: list[str], radius_km: float) -> DataFrame:
-    """Nearest reading position within ``radius_km`` (planar) per key, via a radian-grid equi-join."""
-    side = 2.0 * (radius_km / EARTH_RADIUS_KM) * 1.001
-    k = keys.withColumns(
-        {"_gx": F.floor(F.radians("latitude") / side), "_gy": F.floor(F.radians("longitude") / side)}
-    )
-    copies = (
-        positions.select("*", F.explode(_cell_pair(F.radians("center_lat"), side)).alias("_gx"))
-        .select("*", F.explode(_cell_pair(F.radians("center_lon"), side)).alias("_gy"))
-    )
-    dist = planar_km(F.col("latitude"), F.col("longitude"), F.col("center_lat"), F.col("center_lon"))
-    cells = [*group, "_gx", "_gy"]
-    return (
-        _candidate_join(k, copies, cells)
-        .select(*_TRAFFIC_KEY, "reading_id", dist.alias("_d"))
-        .where(F.col("_d") <= radius_km)
-        .groupBy(*_TRAFFIC_KEY)
-        .agg(F.min(F.struct(F.col("_d").alias("distance_km"), F.col("reading_id"))).alias("_m"))
-        .select(*_TRAFFIC_KEY, "_m.reading_id", "_m.distance_km")
-    )
-
-
-def _multilevel(keys: DataFrame, key_cols: list[str], levels: list[float], search) -> DataFrame:
-    """Run ``search(keys, radius)`` from small to large radius, passing on only unsettled keys."""
-    found = []
-    remaining = keys
-    for i, r in enumerate(levels):
-        best = search(remaining, r)
-        found.append(best)
-        if i < len(levels) - 1:
-            remaining = remaining.join(best.select(*key_cols), on=key_cols, how="left_anti")
-    return reduce(DataFrame.unionByName, found)
-
-
 def traffic_matches(
     stops: DataFrame,
     traffic: DataFrame,
     radius_km: float = TRAFFIC_RADIUS_KM,
-    inner_radii_km: tuple[float, ...] = TRAFFIC_INNER_RADII_KM,
 ) -> DataFrame:
     """Nearest traffic reading per distinct (latitude, longitude, weekday, hour) of the stops.
 
@@ -275,8 +252,7 @@ def traffic_matches(
     nearest within ``radius_km`` wins, ties to the smallest ``reading_id``.
 
     Readings at one position are reduced to the smallest id per slot before the
-    join (equal distance, so only that one can win), and the search runs from
-    small radii outwards as in ``weather_matches``.
+    join (equal distance, so only that one can win).
     """
     keys = (
         _stop_slot(stops)
@@ -304,16 +280,19 @@ def traffic_matches(
     slot_positions = slot_readings.groupBy("_weekday", "_hour", "center_lat", "center_lon").agg(
         F.min("reading_id").alias("reading_id"))
     all_positions = readings.groupBy("center_lat", "center_lon").agg(F.min("reading_id").alias("reading_id"))
-    levels = [r for r in inner_radii_km if r < radius_km] + [radius_km]
 
-    in_slot = _multilevel(
-        keys.where(~F.col("used_fallback")).select(*_TRAFFIC_KEY), _TRAFFIC_KEY, levels,
-        lambda k, r: _traffic_level(k, slot_positions, ["_weekday", "_hour"], r),
-    )
-    fallback = _multilevel(
-        keys.where(F.col("used_fallback")).select(*_TRAFFIC_KEY), _TRAFFIC_KEY, levels,
-        lambda k, r: _traffic_level(k, all_positions, [], r),
-    )
+    def nearest(keys: DataFrame, positions: DataFrame, equal: list[str]) -> DataFrame:
+        search = Search(
+            key_columns=_TRAFFIC_KEY, reading_id="reading_id", equal=equal,
+            key=[F.radians("latitude"), F.radians("longitude")], reading=[F.radians("center_lat"), F.radians("center_lon")],
+            unit_km=EARTH_RADIUS_KM, radius_km=radius_km,
+            distance_km=planar_km(F.col("latitude"), F.col("longitude"), F.col("center_lat"), F.col("center_lon")),
+        )
+        return nearest_readings(keys.select(*_TRAFFIC_KEY), positions, search)
+
+    in_slot = nearest(keys.where(~F.col("used_fallback")), slot_positions, ["_weekday", "_hour"])
+    without_slot = keys.where("used_fallback")
+    fallback = in_slot.limit(0) if without_slot.isEmpty() else nearest(without_slot, all_positions, [])
     best = in_slot.unionByName(fallback)
     values = traffic.select("reading_id", *[F.col(c).alias(f"t_{c}") for c in TRAFFIC_COLUMNS]).dropDuplicates(
         ["reading_id"]

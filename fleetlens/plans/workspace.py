@@ -37,6 +37,12 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The table written to the checkpoint folder, so that later steps neither repeat its work nor lose it with an executor."""
+    workspace_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def dataset_area(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for outputs derived from one input folder, stable across runs."""
     tag = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]

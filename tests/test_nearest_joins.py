@@ -1,6 +1,7 @@
 """Boundary cases of the nearest-reading joins, checked against hand-computed answers."""
 
 import datetime as dt
+import random
 
 from fleetlens.operators import enrichment as E
 
@@ -124,3 +125,54 @@ def test_hot_cells_are_salted_without_changing_matches(spark, sf_small, monkeypa
     after_t = [tuple(r) for r in job("join_nearest_traffic")(spark, sf_small).collect()]
     assert same_rows(after_w, before_w)
     assert same_rows(after_t, before_t)
+
+
+def _clustered(rng, n):
+    """Points of which most lie close together, some exactly alike, and a few across longitude 180 or near a pole."""
+    spread = [rng.choice([0.001, 0.02, 0.3]) for _ in range(n)]
+    points = [(round(47 + rng.gauss(0, s), 4), round(10 + rng.gauss(0, s), 4)) for s in spread]
+    return points + points[:5] + [(64.7, 179.99), (64.7, -179.98), (89.9, 10.0), (89.95, -170.0), (-0.01, 0.0), (0.01, 0.0)]
+
+
+def test_dense_readings_give_the_same_matches_as_comparing_everything(spark, monkeypatch):
+    from math import asin, cos, hypot, radians, sin, sqrt
+
+    monkeypatch.setattr(E, "DENSE_CELL_READINGS", 3)
+    rng = random.Random(8)
+    hours = [dt.timedelta(hours=h) for h in range(6)]
+    stops = [("R", f"S{i}", i, lat, lon, T0 + rng.choice(hours)) for i, (lat, lon) in enumerate(_clustered(rng, 150))]
+    weather = [_wx(f"W{i:03}", T0 + rng.choice(hours), lat, lon) for i, (lat, lon) in enumerate(_clustered(rng, 400))]
+    traffic = [_tr(f"T{i:03}", lat, lon, 12 + rng.randrange(6), 0) for i, (lat, lon) in enumerate(_clustered(rng, 400))]
+
+    def sphere(a, b, c, d):
+        a, b, c, d = map(radians, (a, b, c, d))
+        return 2 * 6371 * asin(min(1, sqrt(sin((c - a) / 2) ** 2 + cos(a) * cos(c) * sin((d - b) / 2) ** 2)))
+
+    def check(found, near):
+        """The nearest reading, and the first of those at its place; distances to other places may agree in their first 9 digits."""
+        least = min((round(d, 9) for d, _, _ in near), default=None)
+        first = {place: i for d, i, place in sorted(near, reverse=True) if round(d, 9) == least}
+        assert found in first.values() or not first and found is None
+
+    got = _matches(spark, stops, weather)
+    for _, stop, _, lat, lon, at in stops:
+        near = [(sphere(lat, lon, w[2], w[3]), w[0], w[2:4]) for w in weather if abs(w[1] - at) <= dt.timedelta(hours=2)]
+        check(got[stop][0], [x for x in near if x[0] <= 50])
+    got = _traffic(spark, stops, traffic)
+    for _, stop, _, lat, lon, at in stops:
+        near = [(6371 * hypot(radians(lat) - radians(t[2]), radians(lon) - radians(t[3])), t[0], t[2:4])
+                for t in traffic if abs(t[5] - at.hour) <= 1]
+        assert got[stop][1] is False
+        check(got[stop][0], [x for x in near if x[0] <= 30])
+
+
+def test_pairs_do_not_grow_with_the_density_of_readings(spark, monkeypatch):
+    rng, join, pairs = random.Random(9), E._candidate_join, []
+    monkeypatch.setattr(E, "_candidate_join", lambda *a: pairs.append(join(*a).count()) or join(*a))
+    stops = [("R", f"S{i}", i, 47 + rng.random() / 5, 10 + rng.random() / 5, T0) for i in range(100)]
+    made = []
+    for n in (1000, 8000):
+        _matches(spark, stops, [_wx(f"W{i:05}", T0, 47 + rng.random() / 5, 10 + rng.random() / 5) for i in range(n)])
+        made.append(sum(pairs))
+        pairs.clear()
+    assert made[1] < 2 * made[0] < 2 * 100 * 200
