@@ -80,11 +80,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def complete_copy(spark: SparkSession, folder: str, last: str = "") -> str | None:
-    """A subfolder whose output named ``last`` (or itself) was written to the end, if there is one."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is one file, not a folder, on the file system that Spark uses for it."""
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote in this run."""
+    fs, jpath = _file_system(spark, path)
+    fs.delete(jpath, True)
+
+
+def complete_folders(spark: SparkSession, folder: str, last: str = "") -> list[str]:
+    """Subfolders whose output named ``last`` (or themselves) was written to the end, in order of their names."""
     fs, path = _file_system(spark, folder)
     copies = sorted(str(x.getPath()) for x in fs.listStatus(path)) if fs.exists(path) else []
-    return next((c for c in copies if path_exists(spark, "/".join(filter(None, [c, last, "_SUCCESS"])))), None)
+    return [c for c in copies if path_exists(spark, "/".join(filter(None, [c, last, "_SUCCESS"])))]
+
+
+def complete_copy(spark: SparkSession, folder: str, last: str = "") -> str | None:
+    """The first of the complete subfolders, if there is one."""
+    return next(iter(complete_folders(spark, folder, last)), None)
 
 
 def stored(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:

@@ -1,11 +1,11 @@
 """Streams equal their batch forms, however the feed is split, and restarts add nothing."""
 
+import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
-import pytest
 
-from fleetlens.operators import weather as W
 from fleetlens.plans import request_jobs as RQ
 from fleetlens.streaming import jobs as S
 
@@ -59,3 +59,50 @@ def test_snapshot_stream_equals_batch(spark, sf_small, scratch):
     got = S.latest_snapshot_version(spark, f"{out}/table")
     expected = RQ.latest_snapshots(spark, sf_small)
     assert canonical(got.select(*expected.columns).collect()) == canonical(expected.collect())
+
+
+def test_one_row_rewrites_one_bucket(spark, sf_small, scratch):
+    table = pq.read_table(os.path.join(sf_small, "weather_payloads.parquet"))
+    feed, out = os.path.join(scratch, "one-feed"), os.path.join(scratch, "one-out")
+    os.makedirs(feed)
+    pq.write_table(table.slice(1), f"{feed}/a.parquet")
+    S.run_snapshot_stream(spark, feed, f"{out}/table", f"{out}/_checkpoint")
+    _, first = S._manifest(spark, f"{out}/table")
+    pq.write_table(table.slice(0, 1), f"{feed}/b.parquet")
+    S.run_snapshot_stream(spark, feed, f"{out}/table", f"{out}/_checkpoint")
+    _, second = S._manifest(spark, f"{out}/table")
+    assert len(first) > 1 and len(set(second.values()) - set(first.values())) == 1
+
+
+def test_replaced_buckets_are_removed(spark, sf_small, scratch):
+    feed = split_feed(os.path.join(sf_small, "weather_payloads.parquet"), os.path.join(scratch, "many-feed"), 5, resend=False)
+    out = os.path.join(scratch, "many-out")
+    S.run_snapshot_stream(spark, feed, f"{out}/table", f"{out}/_checkpoint", files_per_trigger=1)
+    _, now = S._manifest(spark, f"{out}/table")
+    _, before = S._manifest(spark, f"{out}/table", before=4)
+    left = {path for path in glob.glob(f"{out}/table/data/*/bucket=*")}
+    assert left == {path.removeprefix("file:") for path in {*now.values(), *before.values()}}
+
+
+def test_feed_folder_that_gains_a_file_goes_on(spark, sf_small, scratch):
+    """The folder is read by its URI; the second run reads the new file only."""
+    data = os.path.join(scratch, "growing")
+    os.makedirs(f"{data}/delay_requests.parquet")
+    shutil.copy(os.path.join(sf_small, "weather_payloads.parquet"), data)
+    table = pq.read_table(os.path.join(sf_small, "delay_requests.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{data}/delay_requests.parquet/a.parquet")
+    uri = f"file://{data}"
+    first = S.stream_score_requests(spark, uri, heuristic=True)
+    batches = set(first.inputFiles())
+    pq.write_table(table.slice(half), f"{data}/delay_requests.parquet/b.parquet")
+    second = S.stream_score_requests(spark, uri, heuristic=True)
+    assert batches < set(second.inputFiles())
+    expected, _ = RQ.score_request_table(spark.read.parquet(os.path.join(sf_small, "delay_requests.parquet")), RQ.latest_snapshots(spark, uri))
+    assert canonical(second.collect()) == canonical(expected.collect())
+
+
+def test_single_files_behind_a_uri(spark, sf_small):
+    got = S.stream_weather_snapshots(spark, f"file://{os.path.abspath(sf_small)}")
+    expected = RQ.latest_snapshots(spark, sf_small)
+    assert canonical(got.select(*expected.columns).collect()) == canonical(expected.collect())
