@@ -10,6 +10,7 @@ import json
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -229,6 +230,13 @@ class DelayModel:
     def inputs(self) -> boosting.Inputs:
         return _binned_inputs(self.preparation, self.bounds)
 
+    def step_of(self, feature: str, value: Column) -> Column:
+        """The bin of a numeric input's value: predictions are the same for all values of a bin."""
+        for (name, _, _, mean, std), bounds in zip((x for x in self.preparation.numeric if x[2] is not None), self.bounds):
+            if name == feature:
+                return reduce(Column.__add__, [((value - F.lit(mean)) / F.lit(std) > bound).cast("int") for bound in bounds], F.lit(0))
+        return F.lit(0)
+
     def to_json(self) -> str:
         trees = [[part.tolist() for part in (t.feature, t.bin, t.gain, t.value)] for t in self.trees]
         return json.dumps({"numeric": self.preparation.numeric, "levels": self.preparation.levels, "bounds": self.bounds,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from fleetlens.functions.numeric import minutes_to_micros, round_even
 from fleetlens.functions.timeparts import add_micros, diff_micros
 from fleetlens.operators import routing as R
 from fleetlens.operators import sequencing as S
+from fleetlens.operators.delay_model import DelayModel, predicted_delay, raw_predictions
 from fleetlens.operators.weather import alert_level, risk_band
 from fleetlens.plans import workspace
 from fleetlens.plans.session import ship_package
@@ -151,19 +154,29 @@ def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ search
 
 
+@dataclass
+class OrderDelays:
+    """Delays that depend on the order: ``delays`` (key, stop_position, position_step, travel_step, delay_min), and
+    the steps of a 1-based position and of travel minutes.
+    """
+
+    delays: DataFrame
+    travel_step: Callable[[Column], Column]
+    position_step: Callable[[Column], Column]
+
+
 def search_inputs(
     rstops: DataFrame,
     matrix: DataFrame,
     departures: DataFrame,
     key: str = "route_id",
     pins: DataFrame | None = None,
-    position_delays: DataFrame | None = None,
+    step_delays: OrderDelays | None = None,
     delay_col: Column | None = None,
 ) -> DataFrame:
     """One row per route with the arrays the search needs (see ``sequencing.solve_batches``).
 
-    ``position_delays`` (key, stop_position, position, pred_position, delay_min)
-    replaces the per-stop heuristic delay when stop delays depend on the order.
+    ``step_delays`` replaces the per-stop heuristic delay when stop delays depend on the order.
     """
     delay = delay_col if delay_col is not None else R.heuristic_delay_min(F.col("delay_probability"))
     s = rstops.join(departures.select(key, "departure"), on=key, how="left").select(
@@ -182,31 +195,30 @@ def search_inputs(
         F.transform("_s", lambda e: e["cls"]).alias("close_us"),
         F.transform("_s", lambda e: e["dly"]).alias("delay_us"),
     )
-    edges = matrix.groupBy(key).agg(
-        F.collect_list(F.struct("src_position", "dst_position", minutes_to_micros(F.col("minutes")).alias("us"))).alias(
-            "_e")
-    ).select(
+    travel_step = step_delays.travel_step if step_delays else lambda minutes: F.lit(0)
+    edge = F.struct("src_position", "dst_position", minutes_to_micros(F.col("minutes")).alias("us"), travel_step(F.col("minutes")).alias("step"))
+    edges = matrix.groupBy(key).agg(F.collect_list(edge).alias("_e")).select(
         F.col(key).cast("string").alias("route_key"),
         F.transform("_e", lambda e: e["src_position"]).alias("edge_src"),
         F.transform("_e", lambda e: e["dst_position"]).alias("edge_dst"),
         F.transform("_e", lambda e: e["us"]).alias("edge_us"),
+        F.transform("_e", lambda e: e["step"]).alias("edge_step"),
     )
     rows = per_stop.join(edges, on="route_key", how="left")
-    if position_delays is not None:
-        pdl = position_delays.groupBy(key).agg(
-            F.collect_list(F.struct("stop_position", "position", "pred_position",
-                                    minutes_to_micros(F.col("delay_min")).alias("us"))).alias("_p")
-        ).select(
+    if step_delays:
+        entry = F.struct("stop_position", "position_step", "travel_step", minutes_to_micros(F.col("delay_min")).alias("us"))
+        steps = step_delays.delays.groupBy(key).agg(F.collect_list(entry).alias("_p")).select(
             F.col(key).cast("string").alias("route_key"),
-            F.transform("_p", lambda e: e["stop_position"]).alias("pd_stop"),
-            F.transform("_p", lambda e: e["position"]).alias("pd_at"),
-            F.transform("_p", lambda e: e["pred_position"]).alias("pd_pred"),
-            F.transform("_p", lambda e: e["us"]).alias("pd_us"),
+            F.transform("_p", lambda e: e["stop_position"]).alias("step_stop"),
+            F.transform("_p", lambda e: e["position_step"]).alias("step_position"),
+            F.transform("_p", lambda e: e["travel_step"]).alias("step_travel"),
+            F.transform("_p", lambda e: e["us"]).alias("step_us"),
         )
-        rows = rows.join(pdl, on="route_key", how="left")
+        places = F.sequence(F.lit(1), F.size("service_us"))
+        rows = rows.join(steps, "route_key", "left").withColumns(
+            {"position_step": F.transform(places, step_delays.position_step), "first_travel_step": step_delays.travel_step(F.lit(0.0))})
     else:
-        empty_i, empty_l = F.lit(None).cast("array<int>"), F.lit(None).cast("array<long>")
-        rows = rows.withColumns({"pd_stop": empty_i, "pd_at": empty_i, "pd_pred": empty_i, "pd_us": empty_l})
+        rows = rows.withColumn("step_us", F.lit(None).cast("array<long>"))
     if pins is not None:
         rows = rows.join(pins.select(F.col(key).cast("string").alias("route_key"), F.col("pins")), on="route_key",
                          how="left")
@@ -388,43 +400,45 @@ def original_from_solver(solved: DataFrame, key: str, key_type) -> DataFrame:
     return R.with_cost_columns(o)
 
 
-def position_delay_rows(features: DataFrame, rstops: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Feature rows of every stop at every position after every possible predecessor.
+def order_delay_rows(features: DataFrame, rstops: DataFrame, matrix: DataFrame, travel_step: Callable[[Column], Column],
+                     position_step: Callable[[Column], Column]) -> DataFrame:
+    """Feature rows of every stop for each step of its position and of the travel time to it.
 
     A stop's delay depends on the order only through its position (as
     ``stop_sequence``) and the travel minutes from its predecessor (as
-    ``planned_travel_min``, 0 for the first stop), so n + n(n-1)^2 rows per
-    route cover every order; they are scored once, and the search only looks
-    them up.
+    ``planned_travel_min``, 0 for the first stop). The model tells few steps of each apart, so one row for
+    each pair of steps covers every order, and a stop has a bounded number of rows however long its route is.
     """
-    features = features.drop("stop_sequence", "planned_travel_min", "position")
-    # Copies of a stop differ in the distance to the next one, which is 0 between them: the largest copy has the real one.
-    order = ["distance_to_next_stop", *[c for c in features.columns if c not in ("stop_id", "distance_to_next_stop")]]
-    feats = features.groupBy("stop_id").agg(F.max(F.struct(*order)).alias("_f")).select("stop_id", "_f.*")
-    base = rstops.select("route_id", "stop_id", F.col("position").alias("stop_position"))
-    sizes = rstops.groupBy("route_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    stops = base.join(sizes, "route_id").join(feats.drop("route_id"), "stop_id", "left")
-    first = stops.select("*", F.lit(1).alias("position"), F.lit(0).alias("pred_position"),
-                         F.lit(0.0).alias("planned_travel_min"))
-    later = stops.select("*", F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("position")).join(
-        matrix.select("route_id", F.col("dst_position").alias("stop_position"),
-                      F.col("src_position").alias("pred_position"), F.col("minutes").alias("planned_travel_min")),
-        ["route_id", "stop_position"],
-    )
-    rows = first.unionByName(later)
-    return rows.withColumn("stop_sequence", F.col("position")).drop("_n")
+    features = features.drop("stop_sequence", "planned_travel_min", "position", "route_id")
+    # Copies of a stop differ in the distance to the next one: it is 0 up to the last copy, which has the real one, or none.
+    distance = F.col("distance_to_next_stop")
+    order = [distance.isNull().alias("_last"), distance, *[F.col(c) for c in features.columns if c not in ("stop_id", "distance_to_next_stop")]]
+    features = features.groupBy("stop_id").agg(F.max(F.struct(*order)).alias("_f")).select("stop_id", "_f.*").drop("_last")
+    stops = rstops.select("route_id", "stop_id", F.col("position").alias("stop_position"))
+    legs = stops.select("route_id", "stop_position", F.lit(0.0).alias("planned_travel_min")).unionByName(
+        matrix.select("route_id", F.col("dst_position").alias("stop_position"), F.col("minutes").alias("planned_travel_min")))
+    travels = legs.groupBy("route_id", "stop_position", travel_step(F.col("planned_travel_min")).alias("travel_step")).agg(
+        F.min("planned_travel_min").alias("planned_travel_min"))
+    places = rstops.groupBy("route_id", position_step(F.col("position")).alias("position_step")).agg(F.min("position").alias("stop_sequence"))
+    return stops.join(features, "stop_id", "left").join(travels, ["route_id", "stop_position"]).join(places, "route_id")
+
+
+def model_delays(model: DelayModel, features: DataFrame, rstops: DataFrame, matrix: DataFrame) -> OrderDelays:
+    """The model's delay of every stop at any place in any order."""
+    travel_step, position_step = partial(model.step_of, "planned_travel_min"), partial(model.step_of, "stop_sequence")
+    scored = raw_predictions(model, order_delay_rows(features, rstops, matrix, travel_step, position_step))
+    delays = scored.select("route_id", "stop_position", "position_step", "travel_step", predicted_delay(F.col("prediction")).alias("delay_min"))
+    return OrderDelays(delays, travel_step, position_step)
 
 
 def optimize_routes_model_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sequence every valid route with stop delays from the trained delay model."""
     from fleetlens.plans.enrichment_jobs import feature_table
-    from fleetlens.plans.model_jobs import predict_features
+    from fleetlens.plans.model_jobs import delay_model
 
     ri = routing_inputs(spark, data_dir)
-    rows = position_delay_rows(feature_table(spark, data_dir), ri.rstops, ri.matrix)
-    scored = predict_features(spark, data_dir, rows).select(
-        "route_id", "stop_position", "position", "pred_position", F.col("predicted_delay_min").alias("delay_min"))
-    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures, position_delays=scored)).checkpoint()
+    delays = model_delays(delay_model(spark, data_dir), feature_table(spark, data_dir), ri.rstops, ri.matrix)
+    solved = solve(search_inputs(ri.rstops, ri.matrix, ri.departures, step_delays=delays)).checkpoint()
     original = original_from_solver(solved, "route_id", "string")
     report = optimization_report(original, solved, ri.rstops, ri.tortuosity)
     rejects = rejected_routes(ri.validation, solved).select("route_id", "n_stops", "reasons")

@@ -4,9 +4,14 @@ import itertools
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators import delay_model as M
+from fleetlens.operators import sequencing as S
 from fleetlens.operators.sequencing import PENALTY_US, RouteProblem
+from fleetlens.plans import enrichment_jobs, model_jobs
 from fleetlens.plans import routing_jobs as RJ
 
 from helpers import job
@@ -118,12 +123,11 @@ def test_optimized_routes_are_permutations_and_never_costlier(spark, sf_small):
 
 def test_failing_route_does_not_stop_others(spark):
     ok = dict(route_key="a", service_us=[0, 0], close_us=[10**12] * 2, delay_us=[0, 0], edge_src=[1, 2], edge_dst=[2, 1],
-              edge_us=[60_000_000, 60_000_000], pd_stop=None, pd_at=None, pd_pred=None, pd_us=None, pins=None)
+              edge_us=[60_000_000, 60_000_000], step_us=None, pins=None)
     broken = ok | dict(route_key="b", edge_dst=[2, 9])  # leads to a stop that doesn't exist
     ints, longs = "array<int>", "array<long>"
     rows = spark.createDataFrame([ok, broken], f"route_key string, service_us {longs}, close_us {longs}, delay_us {longs}, "
-                                 f"edge_src {ints}, edge_dst {ints}, edge_us {longs}, pd_stop {ints}, pd_at {ints}, "
-                                 f"pd_pred {ints}, pd_us {longs}, pins {ints}")
+                                 f"edge_src {ints}, edge_dst {ints}, edge_us {longs}, step_us {longs}, pins {ints}")
     solved = RJ.solve(rows)
     got = {r.route_key: r for r in solved.collect()}
     assert got["a"].order == [0, 1] and got["a"].travel_us == 60_000_000 and got["a"].error is None
@@ -133,3 +137,55 @@ def test_failing_route_does_not_stop_others(spark):
                                        "route_id string, n_stops int, valid boolean, reasons array<string>")
     rejects = {r.route_id: r.reasons for r in RJ.rejected_routes(validation, solved).collect()}
     assert set(rejects) == {"b", "c"} and rejects["b"][0].startswith("search failed") and rejects["c"] == ["too few stops"]
+
+
+@pytest.fixture(scope="module")
+def model(spark, sf_small):
+    return M.fit_models([model_jobs.training_rows(spark, sf_small)], M.BoostingParams(rounds=10))[0]
+
+
+def test_model_delays_by_step_equal_scoring_every_place(spark, sf_small, model):
+    """Small routes, every stop at every position after every other stop."""
+    ri = RJ.routing_inputs(spark, sf_small)
+    small = ri.rstops.groupBy("route_id").count().where("count between 3 and 6").orderBy("route_id").limit(6).select("route_id")
+    rstops, matrix = (df.join(small, "route_id").checkpoint() for df in (ri.rstops, ri.matrix))
+    features = enrichment_jobs.feature_table(spark, sf_small).join(small, "route_id")
+    delays = RJ.model_delays(model, features, rstops, matrix)
+    table = {r.route_key: S._step_delays(r, len(r.service_us)) for r in RJ.search_inputs(rstops, matrix, ri.departures, step_delays=delays).join(
+        small.withColumnRenamed("route_id", "route_key"), "route_key").collect()}
+
+    stops = rstops.select("route_id", "stop_id", F.col("position").alias("stop"))
+    legs = matrix.select("route_id", F.col("src_position").alias("pred"), F.col("dst_position").alias("stop"), F.col("minutes").alias("planned_travel_min"))
+    legs = legs.unionByName(stops.select("route_id", F.lit(0).alias("pred"), "stop", F.lit(0.0).alias("planned_travel_min")))
+    places = stops.select("route_id", F.col("stop").alias("stop_sequence"))
+    last = Window.partitionBy("stop_id").orderBy(F.col("distance_to_next_stop").isNull().desc(), F.col("distance_to_next_stop").desc())
+    features = features.drop("stop_sequence", "planned_travel_min", "route_id").withColumn("copy", F.row_number().over(last)).where("copy = 1")
+    rows = stops.join(features, "stop_id").join(legs, ["route_id", "stop"]).join(places, "route_id")
+    checked = 0
+    for r in M.raw_predictions(model, rows).withColumn("minutes", M.predicted_delay(F.col("prediction"))).collect():
+        delay = table[r.route_id]
+        pred = r.pred - 1 if r.pred else len(delay.table)
+        assert delay.at(r.stop - 1, r.stop_sequence - 1, pred) == round(r.minutes * 60_000_000)
+        checked += 1
+    assert checked > 200
+
+
+def test_routes_with_model_delays(spark, sf_small, model, monkeypatch):
+    monkeypatch.setattr(model_jobs, "delay_model", lambda *_: model)
+    got = job("optimize_routes_model_delay")(spark, sf_small).collect()
+    assert {r.route_id for r in got} == {r.route_id for r in job("validate_routes")(spark, sf_small).where("valid").collect()}
+    assert all(r.optimized_cost <= r.original_cost and sorted(r.optimized_sequence) == sorted(r.original_sequence) for r in got)
+
+
+def test_sequences_compared_stop_by_stop(spark, sf_small):
+    compared = {}
+    for r in job("compare_sequences")(spark, sf_small).collect():
+        compared.setdefault(r.route_id, []).append(r)
+    report = {r.route_id: r for r in job("optimize_routes")(spark, sf_small).collect()}
+    assert compared.keys() == report.keys()
+    for route, rows in compared.items():
+        rows.sort(key=lambda r: r.position)
+        assert [r.stop_id for r in rows] == report[route].optimized_stop_ids
+        assert [r.original_sequence for r in rows] == report[route].optimized_sequence
+        assert all(r.moved == (r.position != r.original_position) for r in rows)
+        assert sorted(r.original_position for r in rows) == list(range(1, len(rows) + 1))
