@@ -7,7 +7,7 @@ come from ``boosting``; scoring runs them over Arrow batches.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -151,11 +151,17 @@ class Preparation:
             found.setdefault(feature, []).append(level)
         return found
 
-    def columns(self) -> list[Column]:
-        """The prepared inputs: numbers imputed and scaled, then for each category the 1-based place of its level, 0 if unknown."""
-        numbers = [(F.coalesce(F.col(f).cast("double"), F.lit(median)) - F.lit(mean)) / F.lit(std)
+    def columns(self, blank: Iterable[str] = ()) -> list[Column]:
+        """The prepared inputs: numbers imputed and scaled, then for each category the 1-based place of its level, 0 if unknown.
+
+        Inputs in ``blank`` count as null.
+        """
+        def value(feature: str, kind: str) -> Column:
+            return (F.lit(None) if feature in blank else F.col(feature)).cast(kind)
+
+        numbers = [(F.coalesce(value(f, "double"), F.lit(median)) - F.lit(mean)) / F.lit(std)
                    for f, _, median, mean, std in self.numeric if median is not None]
-        places = [F.array_position(F.lit(levels), F.coalesce(F.col(f).cast("string"), F.lit(MISSING_LEVEL))).cast("double")
+        places = [F.array_position(F.lit(levels), F.coalesce(value(f, "string"), F.lit(MISSING_LEVEL))).cast("double")
                   for f, levels in self.levels_of.items()]
         return numbers + places
 
@@ -328,9 +334,8 @@ def align_inputs(df: DataFrame, model: DelayModel) -> DataFrame:
     return df.withColumns({f: F.lit(None).cast(kind) for f, kind in needed.items()}) if needed else df
 
 
-def raw_predictions(model: DelayModel, df: DataFrame) -> DataFrame:
-    """Model output ``prediction`` appended to the (aligned) input rows."""
-    ship_package(df.sparkSession)
+def predictor(model: DelayModel) -> Callable[..., Column]:
+    """A function that gives the model's output column, with the inputs named in its argument blanked."""
     inputs, bounds, start, trees = model.inputs, model.bounds, model.start, model.trees
 
     def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -338,7 +343,40 @@ def raw_predictions(model: DelayModel, df: DataFrame) -> DataFrame:
             bins = _bins(columns, bounds, int(inputs.widths.max()))
             yield pd.Series(start + sum(tree.value[tree.nodes_of(bins, inputs.by_level)] for tree in trees) + np.zeros(bins.shape[1]))
 
-    return align_inputs(df, model).withColumn("prediction", F.pandas_udf(predict, "double")(*model.preparation.columns()))
+    scores = F.pandas_udf(predict, "double")
+    return lambda blank=(): scores(*model.preparation.columns(blank))
+
+
+def raw_predictions(model: DelayModel, df: DataFrame) -> DataFrame:
+    """Model output ``prediction`` appended to the (aligned) input rows."""
+    ship_package(df.sparkSession)
+    return align_inputs(df, model).withColumn("prediction", predictor(model)())
+
+
+#: Inputs by what they describe; all others describe the stop itself.
+WEATHER_INPUTS = [c for c in NUMERIC_CANDIDATES + CATEGORICAL_CANDIDATES if c.startswith("w_")] + [
+    "temperature_c", "precipitation_mm", "wind_speed_kmh", "visibility_km", "humidity_pct", "weather_severity_index",
+    "effective_visibility", "weather_condition", "precip_intensity_cat"]
+TRAFFIC_INPUTS = [c for c in NUMERIC_CANDIDATES + CATEGORICAL_CANDIDATES if c.startswith("t_")] + [
+    "congestion_ratio_eff", "speed_ratio", "congestion_delay_factor", "incident_severity", "traffic_level", "congestion_category"]
+TIME_INPUTS = ["hour_of_day", "day_of_week", "month", "day_of_month", "is_rush_hour", "is_weekend", "time_of_day_category"]
+INPUT_GROUPS = {"weather": WEATHER_INPUTS, "traffic": TRAFFIC_INPUTS, "time": TIME_INPUTS}
+INPUT_GROUPS["stop"] = [c for c in NUMERIC_CANDIDATES + CATEGORICAL_CANDIDATES if not any(c in group for group in INPUT_GROUPS.values())]
+
+
+def explained_predictions(model: DelayModel, df: DataFrame) -> DataFrame:
+    """Adds ``predicted_delay_min``, and for each group of inputs the minutes that the prediction loses without it.
+
+    ``main_cause`` is the group with the largest effect, of equal ones the first, or null if none is above 0.
+    """
+    ship_package(df.sparkSession)
+    predict, names = predictor(model), {group: f"{group}_min" for group in INPUT_GROUPS}
+    scored = align_inputs(df, model).withColumns({"prediction": predict()} | {names[g]: predict(inputs) for g, inputs in INPUT_GROUPS.items()})
+    # Adding 0 turns a negative zero into a plain one.
+    scored = scored.withColumns({name: round_even(F.col("prediction") - F.col(name), 2) + 0.0 for name in names.values()})
+    most = F.greatest(*names.values())
+    cause = F.coalesce(*[F.when((F.col(name) == most) & (most > 0), group) for group, name in names.items()])
+    return scored.withColumns({"predicted_delay_min": predicted_delay(F.col("prediction")), "main_cause": cause}).drop("prediction")
 
 
 def predicted_delay(prediction: Column) -> Column:

@@ -114,6 +114,12 @@ def predict_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("route_id", "stop_id", "predicted_delay_min")
 
 
+def explain_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each stop is expected to be late: the minutes that weather, traffic, time and the stop itself add."""
+    scored = M.explained_predictions(delay_model(spark, data_dir), feature_table(spark, data_dir))
+    return scored.select("route_id", "stop_id", "predicted_delay_min", *[f"{group}_min" for group in M.INPUT_GROUPS], "main_cause")
+
+
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, minimum and maximum of the batch predictions."""
     p = predict_delay(spark, data_dir)

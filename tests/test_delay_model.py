@@ -154,3 +154,32 @@ def test_cross_validation_laws(spark, sf_small):
     row = model_jobs.cross_validate(spark, sf_small, params=M.BoostingParams(rounds=5)).first()
     assert row["folds"] == 5 == len(row["fold_mae"])
     assert row["mae_mean"] == pytest.approx(np.mean(row["fold_mae"])) and row["mae_std"] == pytest.approx(np.std(row["fold_mae"]))
+
+
+def test_effects_of_input_groups(spark):
+    """A tree made by hand: with w_precipitation_mm above 1 it adds 5 minutes, and then 2 more in the hours after 8."""
+    preparation = M.Preparation([("w_precipitation_mm", 9, 0.0, 0.0, 1.0), ("hour_of_day", 9, 12.0, 0.0, 1.0)], [])
+    tree = boosting.Tree(np.array([0, -1, 1, -1, -1, -1, -1]), np.zeros(7, int), np.zeros(7), np.array([0.0, -1.0, 0.0, 0.0, 0.0, 5.0, 7.0]))
+    model = M.DelayModel(preparation, [[1.0], [8.0]], 0.5, [tree], M.BoostingParams(rounds=1, max_depth=2))
+    rows = spark.createDataFrame([("a", 3.0, 10), ("b", 3.0, 7), ("c", 0.0, 10), ("d", None, None), ("e", 3.0, None)],
+                                 "stop_id string, w_precipitation_mm double, hour_of_day int")
+    got = M.explained_predictions(model, rows).select("stop_id", "predicted_delay_min", "weather_min", "traffic_min", "time_min", "stop_min", "main_cause")
+    assert [tuple(r) for r in got.sort("stop_id").collect()] == [
+        ("a", 7.5, 8.0, 0.0, 0.0, 0.0, "weather"), ("b", 5.5, 6.0, 0.0, -2.0, 0.0, "weather"), ("c", 0.0, 0.0, 0.0, 0.0, 0.0, None),
+        ("d", 0.0, 0.0, 0.0, 0.0, 0.0, None), ("e", 7.5, 8.0, 0.0, 0.0, 0.0, "weather")]
+
+
+def test_jobs_that_use_the_model(spark, sf_small, fitted, monkeypatch):
+    """Predictions, their summary and their causes agree with each other and with the feature table."""
+    monkeypatch.setattr(model_jobs, "delay_model", lambda *_: fitted[3])
+    predicted = model_jobs.predict_delay(spark, sf_small).collect()
+    values = [r.predicted_delay_min for r in predicted]
+    assert min(values) >= 0 and all(v == round(v, 2) for v in values)
+    assert len(values) == model_jobs.feature_table(spark, sf_small).count()
+    summary = model_jobs.prediction_summary(spark, sf_small).first()
+    assert (summary.rows, summary.min_delay, summary.max_delay) == (len(values), min(values), max(values))
+    assert summary.mean_delay == pytest.approx(np.mean(values))
+    causes = model_jobs.explain_delays(spark, sf_small).collect()
+    assert sorted((r.stop_id, r.predicted_delay_min) for r in causes) == sorted((r.stop_id, r.predicted_delay_min) for r in predicted)
+    info = model_jobs.model_info(spark, sf_small).first()
+    assert info.n_inputs == model_jobs.impute_and_scale(spark, sf_small).where("kept").count() + model_jobs.category_levels(spark, sf_small).count()
