@@ -13,7 +13,9 @@ shingles, so nothing below the threshold is linked.
 
 Documents with equal shingles are one node throughout. Within a band's bucket, all nodes
 are compared with one of them first. Only nodes that this leaves in different classes are
-compared with each other, so a large group of copies costs one comparison for each member.
+compared with each other, so a large group of copies costs one comparison for each member. Of
+these pairs, only those go on whose similarity can reach the threshold: shingles that none of
+the other nodes has can't be common, and how many a node has of them bounds it.
 
 Defined results: fewer than five words make one shingle; a text without words is in a
 class of its own (its row has class_id = doc_id and class_size 1); a null doc_id takes
@@ -110,8 +112,8 @@ def _sketch(batches):
                 keys = mixed((groups * _FACTORS).sum(2) + np.arange(BANDS, dtype="u8")).view("i8")
                 for i, k in zip(some, keys, strict=True):
                     bands[i] = k
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                                              pa.array([len(e) for e in elements], pa.int64())], ["doc_id", "content", "bands", "weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                                              pa.array([len(e) for e in elements], pa.int64())], ["doc_id", "text_hash", "content", "bands", "weight"])
 
 
 def _similar(threshold: float):
@@ -148,13 +150,9 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: floa
     tile's share of them fits into a task.
     """
     pairs = saved(pairs)
-    ends = pairs.select(F.explode(F.array("u", "v")).alias("content")).distinct()
-    needed = saved(ends.join(nodes.select("content", "doc_id", "no_id", "weight"), "content"))
+    needed = saved(pairs.select(F.explode(F.array("u", "v")).alias("content")).distinct().join(nodes.select("content", "doc_id", "no_id", "weight"), "content"))
     side = MIN_SIDE + (needed.agg(F.sum("weight")).first()[0] or 0) // TILE_ELEMENTS
-    same = F.col("id").eqNullSafe(F.col("doc_id"))
-    texts = join_small(docs.select(F.col("doc_id").alias("id"), "text"), needed, same).select("content", "text")
-    # Rows that repeat a doc_id with another text are told apart by what they contain.
-    texts = texts.mapInArrow(_own_text, "content binary, text string").dropDuplicates(["content"])
+    texts = _texts(needed, docs)
     tile = F.pmod(F.xxhash64("u"), F.lit(side)) * side + F.pmod(F.xxhash64("v"), F.lit(side))
     tiled = pairs.select(tile.alias("tile"), "u", "v")
     places = tiled.select("tile", F.explode(F.array("u", "v")).alias("content")).distinct()
@@ -164,6 +162,32 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: floa
     return saved(rows.mapInArrow(_similar(threshold), "u binary, v binary"))
 
 
+def _texts(needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each of the needed (saved) nodes."""
+    same = F.col("id").eqNullSafe(F.col("doc_id"))
+    texts = join_small(docs.select(F.col("doc_id").alias("id"), "text"), needed, same).select("content", "text")
+    # Rows that repeat a doc_id with another text are told apart by what they contain.
+    return texts.mapInArrow(_own_text, "content binary, text string").dropDuplicates(["content"])
+
+
+def _elements(batches):
+    """Every element of every text."""
+    for whole in batches:
+        for start in range(0, len(whole), 64):
+            batch = whole.slice(start, 64)
+            elements = [weighted_elements(t) for t in batch.column(1).to_pylist()]
+            owner = np.repeat(np.arange(len(elements)), [len(e) for e in elements])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(elements).view("i8"))], ["content", "element"])
+
+
+def _own_elements(needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many elements of each of these nodes (saved, with their weights) no other one of them has."""
+    elements = _texts(needed, docs).mapInArrow(_elements, "content binary, element long")
+    single = elements.groupBy("element").agg(F.count("*").alias("n"), F.min("content").alias("content")).where("n = 1")
+    own = single.groupBy("content").agg(F.count("*").alias("own"))
+    return saved(needed.select("content", "weight").join(own, "content", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+
+
 def _own_text(batches):
     for batch in batches:
         own = [c == _content(weighted_elements(t or "")) for c, t in zip(*(x.to_pylist() for x in batch.columns), strict=True)]
@@ -171,10 +195,10 @@ def _own_text(batches):
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row: doc_id, class_id (the class's smallest doc_id), class_size and kept."""
+    """Per row: doc_id, class_id (the class's smallest doc_id), class_size, kept and text_hash."""
     ship_package(docs.sparkSession)
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    rows = saved(docs.mapInArrow(_sketch, "doc_id long, content binary, bands array<long>, weight long"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    rows = saved(docs.mapInArrow(_sketch, "doc_id long, text_hash long, content binary, bands array<long>, weight long"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")).alias("first")
     nodes = rows.where("content is not null").groupBy("content").agg(first, F.first("bands").alias("bands"), F.first("weight").alias("weight"))
     nodes = saved(nodes.select("content", "first.*", "bands", "weight"))
@@ -184,33 +208,45 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     stars = shared.where("content != leader").select(F.col("leader").alias("u"), F.col("content").alias("v")).distinct()
     links = _linked(stars, nodes, docs, threshold)
-    links = links.union(_linked(_across(shared, components(links)), nodes, docs, threshold))
+    links = links.union(_linked(_across(shared, components(links), nodes, docs, threshold), nodes, docs, threshold))
     classes = components(links)
 
     label = F.coalesce("component", "content")
-    labelled = rows.select("doc_id", "content").join(classes.withColumnRenamed("node", "content"), "content", "left").withColumn("label", label)
-    alone = labelled.where("label is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
-    labelled = labelled.where("label is not null").select("doc_id", "label")
+    labelled = rows.select("doc_id", "text_hash", "content").join(classes.withColumnRenamed("node", "content"), "content", "left").withColumn("label", label)
+    alone = labelled.where("label is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), "text_hash")
+    labelled = labelled.where("label is not null").select("doc_id", "text_hash", "label")
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    out = labelled.join(sizes.withColumnRenamed("label", "of"), F.col("label") == F.col("of")).select("doc_id", "class_id", "class_size").union(alone)
-    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    out = labelled.join(sizes.withColumnRenamed("label", "of"), F.col("label") == F.col("of")).select("doc_id", "class_id", "class_size", "text_hash").union(alone)
+    return out.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "text_hash")
 
 
-def _across(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but no class, less those compared with the bucket's leader."""
+def _across(shared: DataFrame, classes: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of nodes that share a bucket but no class and may be similar, less those compared with the bucket's leader."""
     rows = shared.join(classes.withColumnRenamed("node", "content"), "content", "left").withColumn("class", F.coalesce("component", "content"))
-    rows = saved(rows.select("bucket", "content", "leader", "class"))
-    mixed_buckets = rows.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("bucket")
-    rows = rows.join(mixed_buckets, "bucket", "left_semi")
-    groups = saved(rows.select("bucket", "class").distinct())
-    ways = groups.withColumnRenamed("class", "class_u").join(groups.withColumnRenamed("class", "class_v"), "bucket").where("class_u < class_v")
-    one = rows.select("bucket", F.col("class").alias("class_u"), F.col("content").alias("u"), "leader")
-    two = rows.select("bucket", F.col("class").alias("class_v"), F.col("content").alias("v"))
-    pairs = ways.join(one, ["bucket", "class_u"]).join(two, ["bucket", "class_v"]).where("u != leader and v != leader")
-    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    rows = saved(rows.select("bucket", "content", "leader", "class").where("content != leader"))
+
+    def several_classes(rows: DataFrame) -> DataFrame:
+        mixed_buckets = rows.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("bucket")
+        return rows.join(mixed_buckets, "bucket", "left_semi")
+
+    needed = saved(several_classes(rows).select("content").distinct().join(nodes.select("content", "doc_id", "no_id", "weight"), "content"))
+    likely = _own_elements(needed, docs).where(F.col("weight") - F.col("own") >= threshold * F.col("weight"))
+    rows = saved(several_classes(rows.join(likely, "content")))
+    one, two = (rows.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("class", "content", "weight", "own")]) for side in "uv")
+    # Common elements are at most those that aren't a node's own; all elements are at least one node's and the other's own.
+    common = F.least(F.col("weight_u") - F.col("own_u"), F.col("weight_v") - F.col("own_v"))
+    either = F.greatest(F.col("weight_u") + F.col("own_v"), F.col("weight_v") + F.col("own_u"))
+    may = (F.col("class_u") != F.col("class_v")) & (F.col("content_u") < F.col("content_v")) & (common >= threshold * either)
+    pairs = one.withColumnRenamed("bucket", "of").join(two, (F.col("of") == F.col("bucket")) & may)
+    return pairs.select(F.col("content_u").alias("u"), F.col("content_v").alias("v")).distinct()
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each class of near duplicates, with all columns."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each class of near duplicates, with all columns.
+
+    Rows are told apart by doc_id and text together: another text under the same id stays, and a near copy without an id goes.
+    """
+    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    marked = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("of"), F.xxhash64("text").alias("hash"))
+    same = F.col("of").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
+    return marked.join(dropped, same, "left_anti").select("doc.*")

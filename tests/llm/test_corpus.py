@@ -102,6 +102,17 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_go_row_by_row(spark):
+    """A near copy without an id goes; another text that shares its id with a near copy stays."""
+    rng = random.Random(3)
+    line = lambda: [f"{rng.choice(WORDS)}{rng.randrange(900)}" for _ in range(120)]
+    one, other = line(), line()
+    near = " ".join(["changed", *one[1:]])
+    rows = [(1, " ".join(one), "x"), (None, near, "x"), (7, near + " too", "x"), (7, " ".join(other), "x"), (8, None, "x"), (None, None, "x")]
+    kept = near_dedup.keep_one(spark.createDataFrame(rows, "doc_id int, text string, text_hash string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[0], rows[3], rows[4], rows[5]]))
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(1, 60), rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(3000)] + [(-1, None, "a")]
