@@ -17,7 +17,6 @@ columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,7 +35,9 @@ SAMPLE_CHARS = 600
 STEPS, BATCH, RATE = 700, 96, 0.02
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 #: For each place and filter whether the filter reaches that far.
@@ -138,7 +139,7 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> By
     part = labelled.select(F.col("doc_id").alias("id"), F.col("lang").alias("of"), F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("part"))
     chosen = saved(chosen.select("doc_id", "lang").distinct())
     rows = join_small(part, chosen, (F.col("id").eqNullSafe(F.col("doc_id"))) & (F.col("of") == F.col("lang"))).select("part", "lang", "doc_id")
-    rows = sorted((r.doc_id is None, r.doc_id, r.lang, r.part) for r in rows.collect() if _LETTER.search(r.part))
+    rows = sorted((r.doc_id is None, r.doc_id, r.lang, r.part) for r in rows.collect() if has_letter(r.part))
     return train_network([r[3] for r in rows], [r[2] for r in rows])
 
 
@@ -151,7 +152,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         for batch in batches:
             names, scores = [], []
             for text in batch.column(1).to_pylist():
-                if not text or not network.languages or not _LETTER.search(text):
+                if not text or not network.languages or not has_letter(text):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

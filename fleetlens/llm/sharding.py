@@ -15,7 +15,7 @@ together; further columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text import join_small, saved, whole_text
@@ -25,10 +25,12 @@ LEVEL_BITS = 12
 HASH_BITS = 60
 
 
+def _row_hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.xxhash64(whole_text())), 64 - HASH_BITS)
+
+
 def hashed_rows(docs: DataFrame) -> DataFrame:
-    text = whole_text()
-    return docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
-                       F.shiftrightunsigned(F.xxhash64("doc_id", F.xxhash64(text)), 64 - HASH_BITS).alias("hash"))
+    return docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), _row_hash().alias("hash"))
 
 
 def split_cells(cells: DataFrame, start: int, stop: int, limit: int) -> DataFrame:
@@ -46,7 +48,7 @@ def split_cells(cells: DataFrame, start: int, stop: int, limit: int) -> DataFram
 
 
 def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Per row: doc_id, n_bytes, shard (the hash prefix as a string of bits), its depth and shard_bytes."""
+    """Per row: doc_id, n_bytes, shard (the hash prefix as a string of bits), its depth, shard_bytes and the hash that decides."""
     rows = saved(hashed_rows(docs))
     done, left = [], rows
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
@@ -70,10 +72,11 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def _named(rows: DataFrame) -> DataFrame:
     shard = F.when(F.col("depth") == 0, F.lit("all")).otherwise(F.expr("lpad(bin(bucket), depth, '0')"))
-    return rows.select("doc_id", "n_bytes", shard.alias("shard"), "depth", "shard_bytes")
+    return rows.select("doc_id", "n_bytes", shard.alias("shard"), "depth", "shard_bytes", "hash")
 
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Writes the documents as Parquet, one folder ``shard=...`` each; every shard is one task's work."""
-    shards = assign_shards(docs, shard_bytes).select("doc_id", "shard").distinct()
-    docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    shards = assign_shards(docs, shard_bytes).select("hash", "shard").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), _row_hash().alias("hash")).join(shards, "hash").select("doc.*", "shard")
+    rows.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -102,6 +102,19 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark, docs, rows, scratch):
+    path = os.path.join(scratch, "shards")
+    sharding.write_shards(docs, path, shard_bytes=2000)
+    back = spark.read.parquet(path)
+    assert Counter(map(tuple, back.select(*docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    assert back.select("shard").distinct().count() > 3
+
+
+def test_numbers_and_signs_are_no_letters():
+    assert not any(map(language_id.has_letter, ["", "½", "²", "①", "Ⅷ", "12 _!"]))
+    assert all(map(language_id.has_letter, ["é", "1 a", "中", "ß"]))
+
+
 def test_near_copies_go_row_by_row(spark):
     """A near copy without an id goes; another text that shares its id with a near copy stays."""
     rng = random.Random(3)
