@@ -150,6 +150,19 @@ def test_trees_do_not_depend_on_partitions_or_on_where_they_grow(spark):
             assert all((x == y).all() for x, y in zip((a.feature, a.bin, a.value), (b.feature, b.bin, b.value)))
 
 
+def test_small_models_grow_in_one_job_however_many_trees_they_have(spark):
+    rng = np.random.default_rng(2)
+    inputs = boosting.Inputs(np.array([8, 8]), np.array([False, False]))
+    bins = rng.integers(0, 8, (2, 500)).astype(np.uint8)
+    context = spark.sparkContext
+    context.setJobGroup("few rows", "trees from few rows")
+    try:
+        trees = boosting.boost(_blocks(spark, bins, bins[0] * 1.0, 3), [500], [inputs], [9.0], boosting.BoostingParams(rounds=12, max_depth=3))[0]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees) == 12 and len(context.statusTracker().getJobIdsForGroup("few rows")) == 1
+
+
 def test_cross_validation_laws(spark, sf_small):
     row = model_jobs.cross_validate(spark, sf_small, params=M.BoostingParams(rounds=5)).first()
     assert row["folds"] == 5 == len(row["fold_mae"])
