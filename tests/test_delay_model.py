@@ -163,6 +163,35 @@ def test_small_models_grow_in_one_job_however_many_trees_they_have(spark):
     assert len(trees) == 12 and len(context.statusTracker().getJobIdsForGroup("few rows")) == 1
 
 
+def test_half_a_million_rows_grow_in_one_job(spark):
+    """Waiting for other tasks at every level of a tree would take longer than its sums."""
+    inputs = boosting.Inputs(np.array([4, 4]), np.array([False, False]))
+    bins = np.random.default_rng(3).integers(0, 4, (2, 500_000)).astype(np.uint8)
+    context = spark.sparkContext
+    context.setJobGroup("many rows", "trees from half a million rows")
+    try:
+        boosting.boost(_blocks(spark, bins, bins[0] * 1.0, 4), [500_000], [inputs], [9.0], boosting.BoostingParams(rounds=2, max_depth=2))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("many rows")) == 1
+
+
+@pytest.mark.parametrize("reach", [3.0, 5e9])
+def test_sums_by_bin_are_exact(reach):
+    """Features with few and with many bins, rows without a group, and gradients of a made-up, absurdly long delay."""
+    rng = np.random.default_rng(4)
+    inputs = boosting.Inputs(np.array([32, 5, 3000, 7]), np.array([False, True, True, False]))
+    bins = np.stack([rng.integers(0, width, 70_000) for width in inputs.widths]).astype(np.uint16)
+    gradient = boosting.gradients(rng.normal(size=70_000) * reach, reach)
+    group = rng.integers(-1, 3, 70_000)
+    sums = boosting.sums_by_bin(inputs.codes(bins), gradient, group, 3, inputs)
+    for at, start, width in zip(bins, inputs.starts, inputs.widths):
+        for g in range(3):
+            mine = group == g
+            assert (sums[g, 0, start : start + width] == np.bincount(at[mine], gradient[mine], width)).all()
+            assert (sums[g, 1, start : start + width] == np.bincount(at[mine], minlength=width)).all()
+
+
 def test_cross_validation_laws(spark, sf_small):
     row = model_jobs.cross_validate(spark, sf_small, params=M.BoostingParams(rounds=5)).first()
     assert row["folds"] == 5 == len(row["fold_mae"])
