@@ -40,6 +40,8 @@ LENGTH = 50
 CORE = 20
 _RUN = LENGTH - CORE + 1
 _LAST = (1 << 63) - 1
+#: Names keep the lower 40 bits of their hash, which makes their shuffle smaller. Passages that share one by chance are told apart later.
+_NAME = np.uint64((1 << 40) - 1)
 
 
 def cover(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +56,7 @@ def cover(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         where = np.where(later, where[step:], where[:-step])
         reach += step
     first = np.flatnonzero(np.concatenate(([True], where[1:] != where[:-1])))
-    return names[where[first]].view("i8"), first, np.diff(np.append(first, len(where)))
+    return (names[where[first]] & _NAME).view("i8"), first, np.diff(np.append(first, len(where)))
 
 
 def _bytes(text: str | None) -> np.ndarray:

@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from fleetlens.llm import (exact_dedup, language_id, license_scan, near_dedup, page_text, piece_tokens, quality_rules, repeated_passages,
@@ -173,6 +174,13 @@ def test_tokens_equal_the_librarys(docs, rows, empty):
         assert array("I", piece_tokens.codec(model).encode_all([text])[0]).tolist() == library.encode(text, add_bos=True, add_eos=True)
 
 
+def test_names_of_passages_are_short():
+    data = np.random.default_rng(6).integers(32, 127, 5000).astype("u1")
+    names, first, n = repeated_passages.cover(data)
+    assert 0 <= names.min() and names.max() < 1 << 40 and len(np.unique(names)) == len(names)
+    assert n.sum() == len(data) - repeated_passages.LENGTH + 1 and first[0] == 0
+
+
 def test_repeated_passages(docs, rows, empty):
     texts, seen, expected = {i: (t or "").encode() for i, t, *_ in rows if i is not None}, set(), {}
     texts[None] = next(t for i, t, *_ in rows if i is None).encode()
