@@ -116,6 +116,15 @@ def test_medians_of_odd_columns(spark):
     assert M.exact_medians(df.limit(0), ["wide"]) == {"wide": None}
 
 
+def test_values_are_banded_where_they_lie(spark):
+    df = spark.range(0, 5000, 1, 3).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    bands = M.band_counts(df, {"x": (F.col("x"), 0.0, 4999.0), "y": (F.col("y"), 1.0, 5.0)})
+    assert "Generate" not in bands._jdf.queryExecution().executedPlan().toString()  # no row for each value
+    found = {(r["feature"], r["lo"]): (r["n"], r["hi"]) for r in bands.collect()}
+    assert {k: v for k, v in found.items() if k[0] == "y"} == {("y", float(v)): (715 if v < 2 else 714, float(v)) for v in range(1, 6)}
+    assert sum(n for (name, _), (n, _) in found.items() if name == "x") == 5000
+
+
 def _blocks(spark, bins, label, parts):
     key = np.arange(len(label), dtype=np.uint64)
     pieces = [boosting.Block(0, bins[:, rows], label[rows], np.zeros(len(rows)), key[rows])
