@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators import features as FT
 from helpers import job
 
 
@@ -29,6 +30,15 @@ def test_feature_table_columns_and_rows(spark, sf_small):
     assert prof["route_stops"]["columns"] == 20 and prof["route_stops"]["time_columns"] == 4
 
 
+def test_distance_to_next_stop_is_kept_where_known(spark):
+    stops = spark.createDataFrame([("R", "a", 1, 47.0, 10.0, 4, 10.0, 5.5), ("R", "b", 2, 47.1, 10.0, 2, 3.0, None)],
+                                  "route_id string, stop_id string, stop_sequence int, latitude double, longitude double, "
+                                  "package_count int, package_weight_kg double, distance_to_next_stop double")
+    features = FT.add_features(stops.withColumn("planned_arrival", F.lit("2025-03-04 10:15:00").cast("timestamp_ntz")))
+    assert features.columns.count("distance_to_next_stop") == 1
+    assert {r["stop_id"]: r["distance_to_next_stop"] for r in features.collect()} == {"a": 5.5, "b": None}
+
+
 def test_weather_features_follow_matches(spark, sf_small):
     feats = job("stop_weather_features")(spark, sf_small)
     unmatched = feats.join(
