@@ -65,6 +65,21 @@ def test_absent_and_extra_columns(spark):
     assert typed.first()["stop_sequence"] == 7
 
 
+def test_white_space_goes_without_regular_expressions(spark):
+    raw = spark.createDataFrame([(x,) for x in ("\x0b\fVan \r\n", "\t Cargo  Bike", " \t ", "", None)], "road_type string")
+    typed = type_table(raw, ROUTE_STOPS)
+    assert [r["road_type"] for r in typed.collect()] == ["van", "cargo  bike", "", "", None]
+    assert "regexp_replace" not in typed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_export_times_are_strict(spark):
+    texts = {"2025-03-30 02:30:00": dt.datetime(2025, 3, 30, 2, 30), "2024-02-29 23:59:59": dt.datetime(2024, 2, 29, 23, 59, 59)}
+    texts |= dict.fromkeys(["2025-02-29 10:00:00", "2025-13-01 10:00:00", "2025-03-04 24:00:00", "2025-03-04 10:60:00", "2025-03-04 10:15:60",
+                            " 2025-03-04 10:15:00", "2025-03-04 10:15:00\n", "2025-03-04T10:15:00", "2025-03-04 10:15:00Z", "2025-03-04 10:15", ""])
+    raw = spark.createDataFrame([(x, x) for x in texts], "stop_id string, planned_arrival string")
+    assert {r["stop_id"]: r["planned_arrival"] for r in type_table(raw, ROUTE_STOPS).collect()} == texts
+
+
 def test_catalog_tolerates_absent_optional_tables(spark, scratch):
     folder = os.path.join(scratch, "partial")
     write_csv(folder, "route_stops", [stop_row(), stop_row()])
