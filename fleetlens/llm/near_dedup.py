@@ -15,7 +15,9 @@ Documents with equal shingles are one node throughout. Within a band's bucket, a
 are compared with one of them first. Only nodes that this leaves in different classes are
 compared with each other, so a large group of copies costs one comparison for each member. Of
 these pairs, only those go on whose similarity can reach the threshold: shingles that none of
-the other nodes has can't be common, and how many a node has of them bounds it.
+the other nodes has can't be common, and how many a node has of them bounds it. So does a bitmap of
+each node's shingles: they differ in at least as many shingles as their bitmaps differ in bits.
+A pair is made once, however many buckets its nodes share.
 
 Defined results: fewer than five words make one shingle; a text without words is in a
 class of its own (its row has class_id = doc_id and class_size 1); a null doc_id takes
@@ -25,9 +27,11 @@ ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.partitions import shuffle_partitions
@@ -39,6 +43,8 @@ from fleetlens.plans.session import ship_package
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 24, 6
+#: Words of 64 bits in a node's bitmap.
+BITMAP_WORDS = 16
 #: A tile of candidate pairs holds two stretches of about this many elements; a square has at least MIN_SIDE tiles a side.
 TILE_ELEMENTS = 4_000_000
 MIN_SIDE = 4
@@ -101,6 +107,12 @@ def _content(elements: np.ndarray) -> bytes:
     return b"".join(int(mixed(elements ^ np.uint64(seed)).sum()).to_bytes(8, "little") for seed in (1, 2))
 
 
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of elements fell on each. Every element that only one of two documents has flips one."""
+    bits = BITMAP_WORDS * 64
+    return np.packbits(np.bincount((elements % np.uint64(bits)).astype(int), minlength=bits) % 2 == 1).view("i8")
+
+
 def _sketch(batches):
     for whole in batches:
         for start in range(0, len(whole), 256):
@@ -113,7 +125,8 @@ def _sketch(batches):
                 for i, k in zip(some, keys, strict=True):
                     bands[i] = k
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                                              pa.array([len(e) for e in elements], pa.int64())], ["doc_id", "text_hash", "content", "bands", "weight"])
+                                              pa.array([len(e) for e in elements], pa.int64()), pa.array([bitmap(e) for e in elements], pa.list_(pa.int64()))],
+                                             ["doc_id", "text_hash", "content", "bands", "weight", "bitmap"])
 
 
 def _similar(threshold: float):
@@ -198,10 +211,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: doc_id, class_id (the class's smallest doc_id), class_size, kept and text_hash."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    rows = saved(docs.mapInArrow(_sketch, "doc_id long, text_hash long, content binary, bands array<long>, weight long"))
+    rows = saved(docs.mapInArrow(_sketch, "doc_id long, text_hash long, content binary, bands array<long>, weight long, bitmap array<long>"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")).alias("first")
-    nodes = rows.where("content is not null").groupBy("content").agg(first, F.first("bands").alias("bands"), F.first("weight").alias("weight"))
-    nodes = saved(nodes.select("content", "first.*", "bands", "weight"))
+    nodes = rows.where("content is not null").groupBy("content").agg(first, *[F.first(c).alias(c) for c in ("bands", "weight", "bitmap")])
+    nodes = saved(nodes.select("content", "first.*", "bands", "weight", "bitmap"))
     placed = nodes.select("content", F.explode("bands").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("content").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = saved(placed.join(leaders.select("bucket", "leader"), "bucket"))
@@ -231,14 +244,19 @@ def _across(shared: DataFrame, classes: DataFrame, nodes: DataFrame, docs: DataF
 
     needed = saved(several_classes(rows).select("content").distinct().join(nodes.select("content", "doc_id", "no_id", "weight"), "content"))
     likely = _own_elements(needed, docs).where(F.col("weight") - F.col("own") >= threshold * F.col("weight"))
-    rows = saved(several_classes(rows.join(likely, "content")))
-    one, two = (rows.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("class", "content", "weight", "own")]) for side in "uv")
+    rows = saved(several_classes(rows.join(likely, "content")).join(nodes.select("content", "bands", "bitmap"), "content"))
+    one, two = (rows.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("class", "content", "weight", "own", "bands", "bitmap")]) for side in "uv")
     # Common elements are at most those that aren't a node's own; all elements are at least one node's and the other's own.
     common = F.least(F.col("weight_u") - F.col("own_u"), F.col("weight_v") - F.col("own_v"))
     either = F.greatest(F.col("weight_u") + F.col("own_v"), F.col("weight_v") + F.col("own_u"))
     may = (F.col("class_u") != F.col("class_v")) & (F.col("content_u") < F.col("content_v")) & (common >= threshold * either)
+    apart = reduce(Column.__add__, [F.bit_count(F.col("bitmap_u")[i].bitwiseXOR(F.col("bitmap_v")[i])) for i in range(BITMAP_WORDS)])
+    both = F.col("weight_u") + F.col("weight_v")
+    may &= (both - apart) / (both + apart) >= threshold
+    # Of the buckets that both nodes are in, the first one makes the pair.
+    may &= F.array_min(F.array_intersect("bands_u", "bands_v")) == F.col("of")
     pairs = one.withColumnRenamed("bucket", "of").join(two, (F.col("of") == F.col("bucket")) & may)
-    return pairs.select(F.col("content_u").alias("u"), F.col("content_v").alias("v")).distinct()
+    return pairs.select(F.col("content_u").alias("u"), F.col("content_v").alias("v"))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:

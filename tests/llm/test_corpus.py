@@ -116,6 +116,30 @@ def test_numbers_and_signs_are_no_letters():
     assert all(map(language_id.has_letter, ["é", "1 a", "中", "ß"]))
 
 
+def test_variants_of_one_text_are_not_all_paired(spark, monkeypatch):
+    """Variants that differ too much from each other share many buckets, but their texts aren't compared pair by pair."""
+    draw, variants = random.Random(5), []
+    for i in range(60):
+        words = [f"word{j}" for j in range(200)]
+        for place in draw.sample(range(0, 200, 5), 3):
+            words[place] = f"changed{i}"
+        variants.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(variants)]
+    rows.append((60, " ".join([*variants[7][:-1], "end"])))  # near one of them
+    compared, linked = [], near_dedup._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_linked", counted)
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    elements = [near_dedup.weighted_elements(text) for _, text in rows]
+    links = [(a, b) for b in range(61) for a in range(b) if near_dedup.similarities(elements[a], [elements[b]])[0] >= 0.8]
+    assert (7, 60) in links and all(got[a] == got[b] for a, b in links)
+    assert compared[1] <= len(links) + 60
+
+
 def test_near_copies_go_row_by_row(spark):
     """A near copy without an id goes; another text that shares its id with a near copy stays."""
     rng = random.Random(3)
