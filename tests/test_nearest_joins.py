@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 from fleetlens.operators import enrichment as E
 
@@ -176,3 +177,22 @@ def test_pairs_do_not_grow_with_the_density_of_readings(spark, monkeypatch):
         made.append(sum(pairs))
         pairs.clear()
     assert made[1] < 2 * made[0] < 2 * 100 * 200
+
+
+def test_both_kinds_of_readings_are_searched_at_once(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def beside_the_other(search):
+        def run(*args):
+            both.wait()  # fails unless the other search has begun too
+            return search(*args)
+
+        return run
+
+    for name in ("weather_matches", "traffic_matches"):
+        monkeypatch.setattr(E, name, beside_the_other(getattr(E, name)))
+    stops = spark.createDataFrame([("r", "s", 1, 40.0, 9.0, T0)], STOP_SCHEMA)
+    weather = spark.createDataFrame([_wx("w", T0, 40.0, 9.0)], WEATHER_SCHEMA)
+    traffic = spark.createDataFrame([("t", "g", 40.0, 9.0, "urban", 12, 0, 0, 0, 60.0, 30.0, 0.5, "heavy", 0, 7.0, T0)], TRAFFIC_SCHEMA)
+    row = E.enrich_stops(stops, None, weather, traffic).first()
+    assert (row["w_temperature_c"], row["t_congestion_ratio"]) == (10.0, 0.5)
